@@ -56,8 +56,9 @@ def json_string_array(v: Column, path: str) -> Column:
     no null element), else null."""
     t = variant_type(v, path)
     arr = F.try_variant_get(v, path, "array<string>")
-    ok = (t == "ARRAY<VOID>") | ((t == "ARRAY<STRING>") & ~F.exists(arr, lambda x: x.isNull()))
-    return F.when(ok, F.when(t == "ARRAY<VOID>", F.array().cast("array<string>")).otherwise(arr))
+    # [] and [null] both have element type VOID; the null check tells them apart.
+    ok = ((t == "ARRAY<VOID>") | (t == "ARRAY<STRING>")) & ~F.exists(arr, lambda x: x.isNull())
+    return F.when(ok, arr)
 
 
 def json_text(v: Column, path: str) -> Column:

@@ -21,14 +21,18 @@ from kronika.functions import records as R
 CLEAN_COLUMNS = ["seq", "title", "time", "content", "images", "disc", "tags"]
 
 
-def parse_article_lines(records: DataFrame, line: str = "line") -> DataFrame:
+def parse_article_lines(
+    records: DataFrame, line: str = "line", carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Typed view of raw lines: ``seq``, the six fields where their JSON types
-    are right (null otherwise), the raw time text and ``valid``."""
+    are right (null otherwise), the raw time text and ``valid``. Columns named
+    in ``carry`` pass through unchanged after ``seq``."""
     v = R.parse_variant(F.col(line))
-    parsed = records.select("seq", v.alias("_v"))
+    parsed = records.select("seq", *carry, v.alias("_v"))
     v = F.col("_v")
     typed = parsed.select(
         "seq",
+        *carry,
         R.is_object(v).alias("_object"),
         R.json_string(v, "$.title").alias("title"),
         R.json_string(v, "$.time").alias("time_text"),
@@ -43,6 +47,7 @@ def parse_article_lines(records: DataFrame, line: str = "line") -> DataFrame:
     valid = complete & F.coalesce(R.is_article_time(F.col("time_text")), F.lit(False))
     return typed.select(
         "seq",
+        *carry,
         F.when(F.col("_object"), F.col("title")).alias("title"),
         "time_text",
         "content",
@@ -59,9 +64,10 @@ def validate_article_records(records: DataFrame) -> DataFrame:
     return parse_article_lines(records).select("seq", "valid")
 
 
-def _normalized(parsed: DataFrame) -> DataFrame:
+def _normalized(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return parsed.filter("valid").select(
         "seq",
+        *carry,
         F.lower("title").alias("title"),
         R.wall_clock("time_text").alias("time"),
         F.lower("content").alias("content"),
@@ -71,10 +77,10 @@ def _normalized(parsed: DataFrame) -> DataFrame:
     )
 
 
-def normalize_articles(records: DataFrame) -> DataFrame:
+def normalize_articles(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Valid records lower-cased (title, content, each tag) with the offset
     dropped from the time without converting the clock."""
-    return _normalized(parse_article_lines(records))
+    return _normalized(parse_article_lines(records, carry=carry), carry)
 
 
 def first_per_key(df: DataFrame, key: str | Column, order: str = "seq") -> DataFrame:
@@ -99,10 +105,11 @@ def dedup_articles_keep_first(normalized: DataFrame, key: str = "title") -> Data
     return first_per_key(normalized, key)
 
 
-def clean_article_records(records: DataFrame) -> DataFrame:
+def clean_article_records(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw lines to clean articles: validate, normalize, then keep the first
     record of each lower-cased title. Invalid rows never displace valid ones."""
-    return dedup_articles_keep_first(normalize_articles(records)).select(CLEAN_COLUMNS)
+    cleaned = dedup_articles_keep_first(normalize_articles(records, carry))
+    return cleaned.select("seq", *carry, *CLEAN_COLUMNS[1:])
 
 
 def duplicate_title_report(records: DataFrame) -> DataFrame:
