@@ -10,6 +10,7 @@ checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kronika.operators import articles as A
 from kronika.operators import cleaning as C
@@ -215,3 +216,39 @@ def top_article_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_long_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.top_long_words(X.extract_json_field(article_lines(spark, tables_dir), "content"))
+
+
+# ---------------------------------------------------------------- dashboard
+
+
+def dashboard_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All eight dashboard series from one materialized enrichment, in long
+    form: ``series, key, value, extra``.
+
+    The enriched table is checkpointed once to the session's checkpoint
+    folder, so parsing and cleaning run a single time for the eight series.
+    """
+    enriched = enriched_articles(spark, tables_dir).checkpoint(eager=True)
+
+    def long(df: DataFrame, name: str, key: str, value: str, extra: str | None = None) -> DataFrame:
+        return df.select(
+            F.lit(name).alias("series"),
+            F.col(key).cast("string").alias("key"),
+            F.col(value).cast("double").alias("value"),
+            (F.col(extra).cast("double") if extra else F.lit(None).cast("double")).alias("extra"),
+        )
+
+    parts = [
+        long(A.cumulative_articles_by_year(enriched), "cumulative_articles_by_year", "year", "cumulative"),
+        long(A.articles_per_year(enriched), "articles_per_year", "year", "n"),
+        long(A.length_vs_comments(enriched), "length_vs_comments", "seq", "length", "disc"),
+        long(A.tag_share_with_others(enriched), "tag_share_with_others", "label", "n", "pct"),
+        long(A.article_length_histogram(enriched), "article_length_histogram", "bin", "n", "lower"),
+        long(A.word_length_histogram(enriched), "word_length_histogram", "bin", "n", "lower"),
+        long(A.topic_timeline(enriched), "topic_timeline", "year_month", "covid", "vaccine"),
+        long(A.articles_per_weekday(enriched), "articles_per_weekday", "weekday", "n"),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
