@@ -20,3 +20,38 @@ def parse_feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FD.order_anomalies(FD.parse_feed_messages(_messages(spark, tables_dir)))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+PARSED_FEED_CTE = r"""
+msgs AS (SELECT DISTINCT ON ("partition", "offset") "partition", "offset", received_at, value
+         FROM feed_messages ORDER BY "partition", "offset"),
+typed AS (
+  SELECT "partition", "offset", received_at,
+    CASE WHEN coalesce(json_valid(value), false) THEN CASE WHEN json_type(value) = 'OBJECT' THEN
+      CASE WHEN json_type(value, '$.title') NOT IN ('OBJECT', 'ARRAY', 'NULL')
+           THEN json_extract_string(value, '$.title') END END END AS title,
+    CASE WHEN coalesce(json_valid(value), false) THEN CASE WHEN json_type(value) = 'OBJECT' THEN
+      CASE WHEN json_type(value, '$.content') NOT IN ('OBJECT', 'ARRAY', 'NULL')
+           THEN json_extract_string(value, '$.content') END END END AS content,
+    CASE WHEN coalesce(json_valid(value), false) THEN CASE WHEN json_type(value) = 'OBJECT' THEN
+      CASE WHEN json_type(value, '$.disc') NOT IN ('OBJECT', 'ARRAY', 'NULL')
+           THEN json_extract_string(value, '$.disc') END END END AS disc_text,
+    CASE WHEN coalesce(json_valid(value), false) THEN CASE WHEN json_type(value) = 'OBJECT' THEN
+      CASE WHEN json_type(value, '$.time') NOT IN ('OBJECT', 'ARRAY', 'NULL')
+           THEN json_extract_string(value, '$.time') END END END AS time_text
+  FROM msgs),
+parsed AS (
+  SELECT "partition", "offset", received_at, title, content,
+    CASE WHEN regexp_full_match(disc_text, '[+-]?[0-9]+') THEN TRY_CAST(disc_text AS INTEGER) END AS comments,
+    CASE WHEN regexp_full_match(regexp_replace(time_text, 'T', ' '),
+                                '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(regexp_replace(time_text, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS date
+  FROM typed)
+"""
+PARSE_FEED_MESSAGES_SQL = "WITH " + PARSED_FEED_CTE + "SELECT * FROM parsed"
+ORDER_ANOMALIES_SQL = "WITH " + PARSED_FEED_CTE + """
+, lagged AS (SELECT "partition", "offset", title, date,
+    lag(date) OVER (ORDER BY received_at, "partition", "offset") AS prev_date FROM parsed)
+SELECT "partition", "offset", title, date, prev_date FROM lagged WHERE date > prev_date"""

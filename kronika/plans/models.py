@@ -127,3 +127,25 @@ def house_job(spark: SparkSession, csv_path: str) -> DataFrame:
         F.col("train_rows").cast("bigint"), F.col("test_rows").cast("bigint"),
         M.r2_from_parts().alias("r2"),
     )
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+PREPARED_FLIGHTS_CTE = """
+prepared AS (
+  SELECT year, month, day_of_month, day_of_week, crs_dep_time, crs_arr_time, unique_carrier,
+    crs_elapsed_time, origin, dest, distance, arr_delay,
+    CASE WHEN arr_delay > 0 THEN 1 ELSE 0 END AS delay
+  FROM flights
+  WHERE year IS NOT NULL AND month IS NOT NULL AND day_of_month IS NOT NULL
+    AND day_of_week IS NOT NULL AND crs_dep_time IS NOT NULL AND crs_arr_time IS NOT NULL
+    AND unique_carrier IS NOT NULL AND crs_elapsed_time IS NOT NULL AND origin IS NOT NULL
+    AND dest IS NOT NULL AND distance IS NOT NULL AND arr_delay IS NOT NULL)
+"""
+PREPARE_FLIGHT_LABELS_SQL = "WITH " + PREPARED_FLIGHTS_CTE + "SELECT * FROM prepared"
+INDEX_CATEGORIES_SQL = "WITH " + PREPARED_FLIGHTS_CTE + """
+, c AS (SELECT 'unique_carrier' AS "column", unique_carrier AS value, count(*) AS n FROM prepared GROUP BY 2
+        UNION ALL SELECT 'origin', origin, count(*) FROM prepared GROUP BY 2
+        UNION ALL SELECT 'dest', dest, count(*) FROM prepared GROUP BY 2)
+SELECT "column", value,
+  CAST(row_number() OVER (PARTITION BY "column" ORDER BY n DESC, value) - 1 AS INTEGER) AS index FROM c"""

@@ -252,3 +252,215 @@ def dashboard_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+#
+# The same results stated in DuckDB SQL over the stored tables, used by the
+# tests as an independent check of the Spark jobs.
+
+CLEAN_ARTICLES_CTE = r"""
+parsed AS (
+  SELECT seq, line, coalesce(json_valid(line), false) AS ok FROM article_records
+), typed AS (
+  SELECT seq,
+    CASE WHEN ok THEN CASE WHEN json_type(line) = 'OBJECT' THEN true ELSE false END ELSE false END AS obj,
+    CASE WHEN ok THEN CASE WHEN json_type(line) = 'OBJECT' AND json_type(line, '$.title') = 'VARCHAR'
+      THEN json_extract_string(line, '$.title') END END AS title,
+    CASE WHEN ok THEN CASE WHEN json_type(line) = 'OBJECT' AND json_type(line, '$.time') = 'VARCHAR'
+      THEN json_extract_string(line, '$.time') END END AS time_text,
+    CASE WHEN ok THEN CASE WHEN json_type(line) = 'OBJECT' AND json_type(line, '$.content') = 'VARCHAR'
+      THEN json_extract_string(line, '$.content') END END AS content,
+    CASE WHEN ok THEN CASE WHEN json_type(line) = 'OBJECT' AND json_type(line, '$.images') IN ('UBIGINT', 'BIGINT')
+      THEN TRY_CAST(json_extract(line, '$.images') AS BIGINT) END END AS images,
+    CASE WHEN ok THEN CASE WHEN json_type(line) = 'OBJECT' AND json_type(line, '$.disc') IN ('UBIGINT', 'BIGINT')
+      THEN TRY_CAST(json_extract(line, '$.disc') AS BIGINT) END END AS disc,
+    CASE WHEN ok THEN CASE WHEN json_type(line) = 'OBJECT' AND json_type(line, '$.tags') = 'ARRAY'
+      AND coalesce(list_bool_and(list_transform(json_extract(line, '$.tags[*]'),
+                                                lambda x: json_type(x) = 'VARCHAR')), true)
+      THEN json_extract_string(line, '$.tags[*]') END END AS tags
+  FROM parsed
+), checked AS (
+  SELECT *, (title IS NOT NULL AND time_text IS NOT NULL AND content IS NOT NULL
+      AND images IS NOT NULL AND disc IS NOT NULL AND tags IS NOT NULL
+      AND coalesce(regexp_full_match(time_text,
+        '[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](Z|[+-](0[0-9]|1[0-4]):[0-5][0-9])'), false)
+      AND try_strptime(substr(time_text, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL) AS valid
+  FROM typed
+), normalized AS (
+  SELECT seq, lower(title) AS title,
+    CAST(strptime(substr(time_text, 1, 19), '%Y-%m-%dT%H:%M:%S') AS TIMESTAMP) AS time,
+    lower(content) AS content, images, disc,
+    list_transform(tags, lambda t: lower(t)) AS tags
+  FROM checked WHERE valid
+), clean AS (
+  SELECT * FROM normalized WHERE seq IN (SELECT min(seq) FROM normalized GROUP BY title)
+), capped AS (
+  SELECT * FROM clean WHERE disc <= 13000
+), enriched AS (
+  SELECT *, CAST(year(time) AS INTEGER) AS year, CAST(time AS DATE) AS date,
+    CAST(isodow(time) AS INTEGER) AS weekday,
+    CAST(len(string_split(content, ' ')) AS INTEGER) AS length,
+    CAST(len(string_split(content, ' ')) AS INTEGER) AS word_count,
+    list_transform(string_split(content, ' '), lambda p: CAST(length(p) AS INTEGER)) AS word_lengths,
+    CASE WHEN contains(title, 'covid') OR contains(title, 'koronavirus') OR contains(title, 'korona')
+      OR contains(title, 'kovid') THEN 1 ELSE 0 END AS covid_count,
+    CASE WHEN contains(title, 'vakcína') OR contains(title, 'vakcíny') OR contains(title, 'vakcinace')
+      THEN 1 ELSE 0 END AS vaccine_count
+  FROM capped
+)
+"""
+
+_WS = r"[^\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]+"
+_WORD = r"[\p{L}\p{N}_]+"
+
+
+def _with_articles(select: str) -> str:
+    return "WITH " + CLEAN_ARTICLES_CTE + select
+
+
+VALIDATE_ARTICLE_RECORDS_SQL = _with_articles("SELECT seq, valid FROM checked")
+NORMALIZE_ARTICLES_SQL = _with_articles("SELECT * FROM normalized")
+DEDUP_ARTICLES_KEEP_FIRST_SQL = _with_articles("SELECT * FROM clean")
+CLEAN_ARTICLE_RECORDS_SQL = _with_articles("SELECT * FROM clean")
+FILTER_COMMENT_OUTLIERS_SQL = _with_articles("SELECT * FROM capped")
+ENRICH_ARTICLES_SQL = _with_articles("SELECT * FROM enriched")
+LENGTH_VS_COMMENTS_SQL = _with_articles("SELECT seq, length, disc FROM enriched")
+ARTICLE_COUNT_SQL = _with_articles("SELECT count(*)::BIGINT AS n FROM enriched")
+AVERAGE_IMAGES_SQL = _with_articles("SELECT avg(images)::DOUBLE AS avg_images FROM enriched")
+COUNT_ACTIVE_ARTICLES_SQL = _with_articles("SELECT count(*) FILTER (WHERE disc > 100)::BIGINT AS n FROM enriched")
+FIRST_ARTICLE_SQL = _with_articles("SELECT seq, title, time, disc FROM enriched ORDER BY seq LIMIT 1")
+TOP_TAGS_IN_YEAR_SQL = _with_articles("""
+, counts AS (SELECT t.tag, count(*)::BIGINT AS n FROM enriched, unnest(tags) AS t(tag)
+             WHERE year(time) = 2022 GROUP BY t.tag)
+SELECT tag, n, CAST(row_number() OVER (ORDER BY n DESC, tag) AS INTEGER) AS rank
+FROM counts QUALIFY rank <= 20""")
+ARTICLE_EXTREMES_SQL = _with_articles("""
+SELECT arg_min(title, (time, seq)) AS oldest_title, min(time) AS oldest_time,
+  arg_min(title, (-disc, seq)) AS most_discussed_title, max(disc) AS most_discussed,
+  arg_min(title, (-images, seq)) AS most_images_title, max(images) AS most_images,
+  sum(disc)::BIGINT AS total_comments
+FROM clean""")
+ARTICLES_PER_YEAR_SQL = _with_articles(
+    "SELECT CAST(year(time) AS INTEGER) AS year, count(*)::BIGINT AS n FROM clean GROUP BY 1")
+ARTICLES_PER_TAG_SQL = _with_articles(
+    "SELECT t.tag, count(*)::BIGINT AS n FROM clean, unnest(tags) AS t(tag) GROUP BY t.tag")
+DISTINCT_TAG_COUNT_SQL = _with_articles(
+    "SELECT count(DISTINCT t.tag)::BIGINT AS n FROM clean, unnest(tags) AS t(tag)")
+ARTICLES_PER_MONTH_SQL = _with_articles(
+    "SELECT CAST(month(time) AS INTEGER) AS month, count(*)::BIGINT AS n FROM clean GROUP BY 1")
+QUIETEST_MONTH_SQL = _with_articles("""
+SELECT CAST(month(time) AS INTEGER) AS month, count(*)::BIGINT AS n FROM clean
+GROUP BY 1 ORDER BY n, month LIMIT 1""")
+ARTICLES_PER_WEEKDAY_SQL = _with_articles("""
+SELECT CAST(d.weekday AS INTEGER) AS weekday, count(e.seq)::BIGINT AS n
+FROM range(1, 8) AS d(weekday) LEFT JOIN enriched e ON e.weekday = d.weekday GROUP BY 1""")
+TOTAL_WORDS_SQL = _with_articles(
+    f"SELECT coalesce(sum(len(regexp_extract_all(content, '{_WS}'))), 0)::BIGINT AS n FROM clean")
+AVERAGE_WORD_LENGTH_SQL = _with_articles(f"""
+, words AS (SELECT unnest(regexp_extract_all(content, '{_WS}')) AS w FROM clean)
+SELECT (sum(length(w))::DOUBLE / nullif(count(w), 0))::DOUBLE AS avg_length FROM words""")
+LONGEST_SHORTEST_ARTICLE_SQL = _with_articles(f"""
+, counted AS (SELECT seq, title, len(regexp_extract_all(content, '{_WS}'))::BIGINT AS w FROM clean)
+SELECT arg_min(title, (-w, seq)) AS longest_title, max(w) AS longest_words,
+       arg_min(title, (w, seq)) AS shortest_title, min(w) AS shortest_words FROM counted""")
+CUMULATIVE_ARTICLES_BY_YEAR_SQL = _with_articles("""
+, per_year AS (SELECT year, count(*) AS n FROM enriched GROUP BY year)
+SELECT year, (sum(n) OVER (ORDER BY year))::BIGINT AS cumulative FROM per_year""")
+TOPIC_TIMELINE_SQL = _with_articles("""
+SELECT strftime(time, '%Y-%m') AS year_month, sum(covid_count)::BIGINT AS covid,
+       sum(vaccine_count)::BIGINT AS vaccine FROM enriched GROUP BY 1""")
+
+
+def _histogram_sql(values: str, lo: float, hi: float, bins: int) -> str:
+    width = (hi - lo) / bins
+    return _with_articles(f"""
+, vals AS ({values}), inside AS (SELECT v FROM vals WHERE v BETWEEN {lo} AND {hi}),
+binned AS (SELECT least(CAST(floor((v - {lo}) / {width!r}) AS INTEGER) + 1, {bins}) AS bin FROM inside)
+SELECT CAST(b.bin AS INTEGER) AS bin, {lo} + (b.bin - 1) * {width!r} AS lower,
+  CASE WHEN b.bin = {bins} THEN {float(hi)!r} ELSE {lo} + b.bin * {width!r} END AS upper,
+  count(x.bin)::BIGINT AS n
+FROM range(1, {bins + 1}) AS b(bin) LEFT JOIN binned x ON x.bin = b.bin GROUP BY b.bin""")
+
+
+ARTICLE_LENGTH_HISTOGRAM_SQL = _histogram_sql("SELECT word_count AS v FROM enriched", 0.0, 1000.0, 19)
+WORD_LENGTH_HISTOGRAM_SQL = _histogram_sql("SELECT unnest(word_lengths) AS v FROM enriched", 0.0, 20.0, 19)
+TOP_TAGS_SQL = _with_articles("""
+, counts AS (SELECT t.tag, count(*)::BIGINT AS n FROM clean, unnest(tags) AS t(tag) GROUP BY t.tag),
+ranked AS (SELECT tag, n, CAST(row_number() OVER (ORDER BY n DESC, tag) AS INTEGER) AS rank FROM counts)
+SELECT tag, n, rank FROM ranked WHERE rank BETWEEN 2 AND 6""")
+TAG_SHARE_WITH_OTHERS_SQL = _with_articles("""
+, occ AS (SELECT CASE WHEN len(tags) = 0 THEN [NULL::VARCHAR] ELSE tags END AS tl FROM enriched),
+counts AS (SELECT t.tag, count(*)::BIGINT AS n FROM occ, unnest(tl) AS t(tag) GROUP BY t.tag),
+ranked AS (SELECT tag, n, row_number() OVER (ORDER BY n DESC, tag NULLS LAST) AS r FROM counts),
+total AS (SELECT sum(n) AS t FROM counts),
+slices AS (
+  SELECT tag AS label, n FROM ranked WHERE r <= 5
+  UNION ALL
+  SELECT 'Others' AS label, sum(n) AS n FROM ranked WHERE r > 5 HAVING sum(n) > 0)
+SELECT label, n::BIGINT AS n, (100.0 * n / t)::DOUBLE AS pct FROM slices, total""")
+TOP_TITLE_WORDS_IN_YEAR_SQL = _with_articles(f"""
+, words AS (SELECT unnest(regexp_extract_all(title, '{_WS}')) AS word FROM clean WHERE year(time) = 2021),
+counts AS (SELECT word, count(*)::BIGINT AS n FROM words WHERE length(word) >= 3 GROUP BY word),
+ranked AS (SELECT word, n, CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank FROM counts)
+SELECT word, n, rank FROM ranked WHERE rank BETWEEN 2 AND 6""")
+TOP_CONTENT_WORDS_SQL = _with_articles(f"""
+, words AS (SELECT unnest(regexp_extract_all(content, '{_WS}')) AS word FROM clean),
+counts AS (SELECT word, count(*)::BIGINT AS n FROM words WHERE length(word) >= 6 GROUP BY word),
+ranked AS (SELECT word, n, CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank FROM counts)
+SELECT word, n, rank FROM ranked WHERE rank BETWEEN 2 AND 9""")
+TOP_ARTICLES_BY_MENTIONS_SQL = _with_articles("""
+, counted AS (SELECT title, ((length(content) - length(replace(content, 'covid-19', ''))) // 8)::BIGINT AS mentions
+              FROM clean),
+ranked AS (SELECT title, mentions, CAST(row_number() OVER (ORDER BY mentions DESC, title) AS INTEGER) AS rank
+           FROM counted WHERE mentions > 0)
+SELECT title, mentions, rank FROM ranked WHERE rank BETWEEN 2 AND 4""")
+CORPUS_SUMMARY_SQL = _with_articles(f"""
+, per AS (SELECT count(*)::BIGINT AS articles,
+    coalesce(sum(len(regexp_extract_all(content, '{_WS}'))), 0)::BIGINT AS total_words,
+    sum(disc)::BIGINT AS total_comments,
+    CAST(min(year(time)) AS INTEGER) AS first_year, CAST(max(year(time)) AS INTEGER) AS last_year FROM clean),
+words AS (SELECT unnest(regexp_extract_all(content, '{_WS}')) AS w FROM clean),
+avgw AS (SELECT (sum(length(w))::DOUBLE / nullif(count(w), 0))::DOUBLE AS avg_word_length FROM words),
+tagc AS (SELECT count(DISTINCT t.tag)::BIGINT AS distinct_tags FROM clean, unnest(tags) AS t(tag))
+SELECT articles, total_words, avg_word_length, total_comments, distinct_tags, first_year, last_year
+FROM per, avgw, tagc""")
+DUPLICATE_TITLE_REPORT_SQL = _with_articles("""
+, titled AS (SELECT seq, title, time_text FROM typed WHERE obj AND title IS NOT NULL)
+SELECT seq, title, time_text AS time FROM titled
+WHERE seq NOT IN (SELECT min(seq) FROM titled GROUP BY title)""")
+CLEANING_REPORT_SQL = _with_articles("""
+, c AS (SELECT count(*)::BIGINT AS input_rows,
+          (count(title) - count(DISTINCT title))::BIGINT AS raw_duplicates,
+          count(*) FILTER (WHERE valid)::BIGINT AS valid_rows FROM checked),
+o AS (SELECT count(*)::BIGINT AS output_rows, (count(*) - count(DISTINCT title))::BIGINT AS remaining_duplicates
+      FROM clean)
+SELECT input_rows, raw_duplicates, valid_rows, output_rows, remaining_duplicates,
+  CASE WHEN input_rows > 0 THEN valid_rows::DOUBLE / input_rows END AS valid_share,
+  CASE WHEN input_rows > 0 THEN 1 - valid_rows::DOUBLE / input_rows END AS invalid_share
+FROM c, o""")
+
+EXTRACT_JSON_FIELD_CTE = r"""
+contents AS (
+  SELECT seq, CASE WHEN coalesce(json_valid(line), false) THEN
+    CASE WHEN json_type(line) = 'OBJECT' AND json_type(line, '$.content') = 'VARCHAR'
+         THEN json_extract_string(line, '$.content') END END AS value
+  FROM article_records
+), fields AS (SELECT seq, value FROM contents WHERE value IS NOT NULL AND value <> '')
+"""
+EXTRACT_JSON_FIELD_SQL = "WITH " + EXTRACT_JSON_FIELD_CTE + "SELECT seq, value FROM fields"
+ARTICLE_INITIAL_LETTER_COUNTS_SQL = "WITH " + EXTRACT_JSON_FIELD_CTE + f"""
+, words AS (SELECT unnest(regexp_extract_all(lower(value), '{_WS}')) AS w FROM fields)
+SELECT substr(w, 1, 1) AS letter, count(*)::BIGINT AS n FROM words
+WHERE contains('abcdefghijklmnopqrstuvwxyzěščřžýáíéúů', substr(w, 1, 1)) GROUP BY 1"""
+TOP_ARTICLE_WORDS_SQL = "WITH " + EXTRACT_JSON_FIELD_CTE + f"""
+, words AS (SELECT unnest(regexp_extract_all(lower(value), '{_WORD}')) AS word FROM fields),
+counts AS (SELECT word, count(*)::BIGINT AS n FROM words GROUP BY word),
+ranked AS (SELECT word, n, CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank FROM counts)
+SELECT rank, regexp_replace(word, '[^\\x00-\\x7F]', '', 'g') AS label, n FROM ranked
+WHERE rank <= 20 AND regexp_replace(word, '[^\\x00-\\x7F]', '', 'g') <> ''"""
+TOP_LONG_WORDS_SQL = "WITH " + EXTRACT_JSON_FIELD_CTE + f"""
+, words AS (SELECT unnest(regexp_extract_all(lower(value), '{_WORD}')) AS word FROM fields),
+counts AS (SELECT word, count(*)::BIGINT AS n FROM words WHERE length(word) >= 6 GROUP BY word),
+ranked AS (SELECT word, n, CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank FROM counts)
+SELECT rank, word, n FROM ranked WHERE rank <= 20"""

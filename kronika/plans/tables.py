@@ -54,3 +54,53 @@ def most_connected_node(spark: SparkSession, tables_dir: str) -> DataFrame:
 def least_connected_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = read_table(spark, tables_dir, "node_names")
     return TB.least_connected_nodes(node_degrees(spark, tables_dir), names)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+RATINGS_PER_MOVIE_SQL = "SELECT movie_id, count(*)::BIGINT AS count_all FROM ratings GROUP BY movie_id"
+RATING_HISTOGRAM_SQL = (
+    "SELECT rating, count(*)::BIGINT AS n FROM ratings WHERE rating IS NOT NULL GROUP BY rating"
+)
+TOP_MOVIES_BY_FIVE_STARS_SQL = """
+WITH c AS (SELECT movie_id, count(*)::BIGINT AS count_5 FROM ratings WHERE rating = 5 GROUP BY movie_id)
+SELECT CAST(row_number() OVER (ORDER BY count_5 DESC, movie_id) AS INTEGER) AS rank, movie_id, count_5
+FROM c QUALIFY rank <= 10"""
+MOST_HYPED_MOVIES_SQL = """
+WITH c AS (SELECT movie_id, count(*) FILTER (WHERE rating = 5)::BIGINT AS count_5,
+                  count(*)::BIGINT AS count_all FROM ratings GROUP BY movie_id),
+top AS (SELECT * FROM c WHERE count_5 > 0 ORDER BY count_5 DESC, movie_id LIMIT 10),
+named AS (SELECT t.movie_id, m.name, t.count_5, t.count_5::DOUBLE / t.count_all AS ratio
+          FROM top t JOIN movies m ON m.movie_id = t.movie_id)
+SELECT CAST(row_number() OVER (ORDER BY ratio DESC, movie_id) AS INTEGER) AS rank, movie_id, name, count_5, ratio
+FROM named"""
+TOTAL_SPENT_BY_CUSTOMER_SQL = """
+SELECT customer_id, CAST(sum(round(CAST(amount AS DOUBLE), 2)) AS DECIMAL(18, 2)) AS total_spent
+FROM purchases GROUP BY customer_id"""
+PARSE_WEATHER_READINGS_SQL = r"""
+WITH f AS (SELECT string_split(line, ',') AS p FROM weather_lines)
+SELECT p[1] AS station,
+  CASE WHEN regexp_full_match(p[2], '[0-9]{8}') THEN CAST(try_strptime(p[2], '%Y%m%d') AS DATE) END AS date,
+  p[3] AS element,
+  CASE WHEN regexp_full_match(p[4], '[+-]?[0-9]+') THEN TRY_CAST(p[4] AS INTEGER) END AS value
+FROM f WHERE len(p) >= 4"""
+MIN_TEMPERATURE_BY_STATION_SQL = r"""
+WITH f AS (SELECT string_split(line, ',') AS p FROM weather_lines),
+r AS (SELECT p[1] AS station, p[3] AS element,
+        CASE WHEN regexp_full_match(p[4], '[+-]?[0-9]+') THEN TRY_CAST(p[4] AS INTEGER) END AS value
+      FROM f WHERE len(p) >= 4)
+SELECT station, min(value * 0.1::DOUBLE) AS celsius FROM r
+WHERE contains(element, 'TMIN') AND value IS NOT NULL GROUP BY station"""
+NODE_DEGREES_CTE = """
+deg AS (
+  SELECT TRY_CAST(string_split(trim(line, ' '), ' ')[1] AS BIGINT) AS node_id,
+         sum(len(string_split(trim(line, ' '), ' ')) - 1)::BIGINT AS connections
+  FROM graph_lines WHERE trim(line, ' ') <> '' GROUP BY 1 HAVING node_id IS NOT NULL)
+"""
+NODE_DEGREES_SQL = "WITH " + NODE_DEGREES_CTE + "SELECT node_id, connections FROM deg"
+MOST_CONNECTED_NODE_SQL = "WITH " + NODE_DEGREES_CTE + """
+, top AS (SELECT * FROM deg ORDER BY connections DESC, node_id LIMIT 1)
+SELECT t.node_id, n.name, t.connections FROM top t JOIN node_names n ON n.node_id = t.node_id"""
+LEAST_CONNECTED_NODES_SQL = "WITH " + NODE_DEGREES_CTE + """
+SELECT d.node_id, n.name, d.connections FROM deg d JOIN node_names n ON n.node_id = d.node_id
+WHERE d.connections = (SELECT min(connections) FROM deg WHERE connections > 0)"""

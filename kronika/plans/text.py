@@ -38,3 +38,23 @@ def write_word_counts(
     dated = os.path.join(out, datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%d--%H"))
     files.sink_text_rows(X.counts_as_lines(word_count(spark, tables_dir)), dated, max_lines_per_file)
     return spark.read.text(dated).withColumnRenamed("value", "line")
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+_WS = r"[^\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]+"
+_WORD = r"[\p{L}\p{N}_]+"
+
+WORD_COUNT_SQL = f"""
+WITH w AS (SELECT unnest(regexp_extract_all(value, '{_WS}')) AS word FROM text_lines)
+SELECT word, count(*)::BIGINT AS n FROM w GROUP BY word"""
+INITIAL_LETTER_COUNTS_SQL = f"""
+WITH w AS (SELECT unnest(regexp_extract_all(lower(value), '{_WS}')) AS word FROM text_lines)
+SELECT substr(word, 1, 1) AS letter, count(*)::BIGINT AS n FROM w
+WHERE contains('abcdefghijklmnopqrstuvwxyz', substr(word, 1, 1)) GROUP BY 1"""
+TOP_WORDS_SQL = f"""
+WITH w AS (SELECT unnest(regexp_extract_all(lower(value), '{_WORD}')) AS word FROM text_lines),
+c AS (SELECT word, count(*)::BIGINT AS n FROM w GROUP BY word),
+r AS (SELECT word, n, CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank FROM c)
+SELECT rank, regexp_replace(word, '[^\\x00-\\x7F]', '', 'g') AS label, n FROM r
+WHERE rank <= 20 AND regexp_replace(word, '[^\\x00-\\x7F]', '', 'g') <> ''"""
