@@ -129,7 +129,8 @@ def cleaning_report(records: DataFrame) -> DataFrame:
 
     Raw duplicates are the titled rows beyond the first of each title, so the
     whole report is one aggregation over the parsed lines together with the
-    rows of the clean table.
+    rows of the clean table; the clean rows are recounted rather than assumed
+    unique, so the report checks the deduplication it describes.
     """
     parsed = parse_article_lines(records)
     raw = parsed.select(

@@ -228,7 +228,9 @@ def dashboard_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     The enriched table is checkpointed once to the session's checkpoint
     folder, so parsing and cleaning run a single time for the eight series.
     """
-    enriched = enriched_articles(spark, tables_dir).checkpoint(eager=True)
+    series_columns = ["seq", "time", "year", "weekday", "length", "word_count", "word_lengths",
+                      "disc", "tags", "covid_count", "vaccine_count"]
+    enriched = enriched_articles(spark, tables_dir).select(series_columns).checkpoint(eager=True)
 
     def long(df: DataFrame, name: str, key: str, value: str, extra: str | None = None) -> DataFrame:
         return df.select(
