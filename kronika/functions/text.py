@@ -105,6 +105,11 @@ def literal_count(s: Column | str, text: str) -> Column:
     return F.regexp_count(_col(s), F.lit(r"\Q" + text.replace(r"\E", r"\E\\E\Q") + r"\E"))
 
 
+def match_count(s: Column | str, pattern: str) -> Column:
+    """Non-overlapping matches of a Java regular expression."""
+    return F.regexp_count(_col(s), F.lit(pattern))
+
+
 def any_substring(s: Column | str, keywords: list[str] | tuple[str, ...]) -> Column:
     """1 when any keyword occurs in ``s`` as a case-sensitive substring."""
     col = _col(s)
@@ -114,6 +119,11 @@ def any_substring(s: Column | str, keywords: list[str] | tuple[str, ...]) -> Col
     return F.when(cond, 1).otherwise(0)
 
 
+def topic_flag(s: Column | str, keywords: list[str] | tuple[str, ...]) -> Column:
+    """1 if any keyword occurs in ``s`` (case-sensitive, no word boundary)."""
+    return any_substring(s, keywords)
+
+
 def first_integer(s: Column | str) -> Column:
     """First run of ASCII digits as a long, null when there is none."""
     digits = F.regexp_extract(_col(s), r"[0-9]+", 0)

@@ -32,15 +32,21 @@ HOUSE_LABEL = "price_per_unit_area"
 # -------------------------------------------------------------- preparation
 
 
+def drop_incomplete_rows(df: DataFrame, subset: list[str]) -> DataFrame:
+    """Rows with a value in every column of ``subset``."""
+    return df.na.drop(subset=subset)
+
+
+def label_by_threshold(df: DataFrame, col: str, above: float = 0, out: str = FLIGHT_LABEL) -> DataFrame:
+    """Adds ``out`` = 1 when ``col`` is strictly above ``above``, else 0."""
+    return df.withColumn(out, F.when(F.col(col) > above, 1).otherwise(0))
+
+
 def prepare_flight_labels(flights: DataFrame, above: int = 0) -> DataFrame:
     """Flights with every predictor and the arrival delay present, labelled
     ``delay`` = 1 when the arrival delay is above ``above``."""
-    kept = flights.na.drop(subset=FLIGHT_PREDICTORS + ["arr_delay"])
-    return kept.select(
-        *FLIGHT_PREDICTORS,
-        "arr_delay",
-        F.when(F.col("arr_delay") > above, 1).otherwise(0).alias(FLIGHT_LABEL),
-    )
+    kept = drop_incomplete_rows(flights, FLIGHT_PREDICTORS + ["arr_delay"])
+    return label_by_threshold(kept.select(*FLIGHT_PREDICTORS, "arr_delay"), "arr_delay", above)
 
 
 def mark_split(df: DataFrame, test_share: float = 0.1, seed: int = 42) -> DataFrame:

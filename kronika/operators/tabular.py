@@ -76,6 +76,28 @@ def total_spent_by_customer(purchases: DataFrame) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------- raw fields
+
+
+def parse_positional_fields(
+    lines: DataFrame, fields: dict[str, tuple[int, str]], sep: str = ",", col: str = "line",
+    min_fields: int = 1,
+) -> DataFrame:
+    """Split raw lines at every ``sep`` (no quotes, no trimming) and type
+    chosen positions: ``fields`` maps an output name to (0-based position,
+    Spark type). Lines with fewer than ``min_fields`` pieces give no row;
+    values that do not convert become null instead of failing the job."""
+    pieces = F.split(F.col(col), _regex_quote(sep), -1)
+    parts = lines.select(pieces.alias("_f")).where(F.size("_f") >= min_fields)
+    return parts.select(
+        *[F.get("_f", pos).try_cast(dtype).alias(name) for name, (pos, dtype) in fields.items()]
+    )
+
+
+def _regex_quote(text: str) -> str:
+    return "\\Q" + text + "\\E"
+
+
 # ------------------------------------------------------------------ weather
 
 

@@ -84,11 +84,17 @@ def top_long_words(
     return ranked_cut(counts, [F.desc("n"), F.asc("word")], k).select("rank", "word", "n")
 
 
-def counts_as_lines(counts: DataFrame, key: str = "word", n: str = "n") -> DataFrame:
-    """``(key,n)`` text lines, one per row; keys with commas stay unchanged."""
-    return counts.select(
-        F.concat(F.lit("("), F.col(key), F.lit(","), F.col(n).cast("string"), F.lit(")")).alias("line")
-    )
+def counts_as_lines(counts: DataFrame, key: str = "word", n: str = "n", fmt: str = "tuple") -> DataFrame:
+    """One text line per row: ``(key,n)`` for ``fmt='tuple'`` (keys with
+    commas stay unchanged) or ``key n`` for ``fmt='space'``."""
+    count = F.col(n).cast("string")
+    if fmt == "space":
+        line = F.concat(F.col(key), F.lit(" "), count)
+    elif fmt == "tuple":
+        line = F.concat(F.lit("("), F.col(key), F.lit(","), count, F.lit(")"))
+    else:
+        raise ValueError(f"unknown line format {fmt!r}")
+    return counts.select(line.alias("line"))
 
 
 def counts_grand_total(counts: DataFrame, n: str = "n") -> DataFrame:

@@ -102,3 +102,10 @@ def test_feed_instant(spark):
     assert got[0] is not None and got[0].strftime("%H:%M:%S") == "05:43:48"
     assert got[1] is None and got[2] is None
     assert got[3] == got[0]
+
+
+def test_match_count_and_topic_flag(spark):
+    counts = _column(spark, ["aXbXXc", ""], lambda c: T.match_count(c, "X+"))
+    assert counts == [2, 0]
+    flags = _column(spark, ["nový koronavirus", "Korona", "kovid-19"], lambda c: T.topic_flag(c, ["korona", "kovid"]))
+    assert flags == [1, 0, 1]

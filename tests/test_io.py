@@ -47,3 +47,11 @@ def test_word_count_lines_round_trip(spark):
     assert len(got) == len(expected) and set(got) == expected
     parts = [f for _, _, fs in os.walk(out) for f in fs if f.startswith("part-")]
     assert len(parts) >= len(expected) // 500
+
+
+def test_count_lines_in_both_formats(spark):
+    from kronika.operators import text as X
+
+    counts = spark.createDataFrame([("a,b", 2), ("č", 1)], "word string, n long")
+    assert sorted(r.line for r in X.counts_as_lines(counts).collect()) == ["(a,b,2)", "(č,1)"]
+    assert sorted(r.line for r in X.counts_as_lines(counts, fmt="space").collect()) == ["a,b 2", "č 1"]

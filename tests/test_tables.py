@@ -61,3 +61,11 @@ def test_hyped_movies_cut_before_ratio(spark):
     assert hist == {5: 6, 1: 3}
     per_movie = {r.movie_id: r.count_all for r in TB.ratings_per_movie(df).collect()}
     assert per_movie[4] == 1
+
+
+def test_positional_fields_type_without_failing(spark):
+    lines = spark.createDataFrame([("a|1|x",), ("b|two",), ("",)], "line string")
+    rows = TB.parse_positional_fields(
+        lines, {"key": (0, "string"), "n": (1, "int"), "tail": (2, "string")}, sep="|", min_fields=2
+    ).collect()
+    assert [tuple(r) for r in rows] == [("a", 1, "x"), ("b", None, None)]
