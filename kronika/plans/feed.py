@@ -22,7 +22,7 @@ def order_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FD.order_anomalies(FD.parse_feed_messages(_messages(spark, tables_dir)))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ expected results in DuckDB SQL
 
 PARSED_FEED_CTE = r"""
 msgs AS (SELECT DISTINCT ON ("partition", "offset") "partition", "offset", received_at, value

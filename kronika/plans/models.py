@@ -129,7 +129,7 @@ def house_job(spark: SparkSession, csv_path: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ expected results in DuckDB SQL
 
 PREPARED_FLIGHTS_CTE = """
 prepared AS (

@@ -256,7 +256,7 @@ def dashboard_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ expected results in DuckDB SQL
 #
 # The same results stated in DuckDB SQL over the stored tables, used by the
 # tests as an independent check of the Spark jobs.

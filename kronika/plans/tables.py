@@ -56,7 +56,7 @@ def least_connected_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TB.least_connected_nodes(node_degrees(spark, tables_dir), names)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ expected results in DuckDB SQL
 
 RATINGS_PER_MOVIE_SQL = "SELECT movie_id, count(*)::BIGINT AS count_all FROM ratings GROUP BY movie_id"
 RATING_HISTOGRAM_SQL = (

@@ -40,7 +40,7 @@ def write_word_counts(
     return spark.read.text(dated).withColumnRenamed("value", "line")
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ expected results in DuckDB SQL
 
 _WS = r"[^\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]+"
 _WORD = r"[\p{L}\p{N}_]+"
