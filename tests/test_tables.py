@@ -69,3 +69,13 @@ def test_positional_fields_type_without_failing(spark):
         lines, {"key": (0, "string"), "n": (1, "int"), "tail": (2, "string")}, sep="|", min_fields=2
     ).collect()
     assert [tuple(r) for r in rows] == [("a", 1, "x"), ("b", None, None)]
+
+
+def test_weather_dates_do_not_depend_on_the_session_zone(spark):
+    df = spark.createDataFrame([("S1,20000101,TMIN,-50",)], "line string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert TB.parse_weather_readings(df).collect()[0].date.isoformat() == "2000-01-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
