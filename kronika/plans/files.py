@@ -22,8 +22,8 @@ def union_flight_files(
     header, written as one CSV data set (header in every part file, nulls as
     ``null_value``) and returned as read back with the same schema."""
     merged = IO.union_csv_files(spark, paths, null_value=null_value)
-    out = out_dir or run_folder(spark, "merged_flights")
-    files.sink_csv(merged, out, mode="overwrite", null_value=null_value)
+    out = run_folder(spark, "merged_flights", parent=out_dir)
+    files.sink_csv(merged, out, null_value=null_value)
     return (
         spark.read.schema(merged.schema).option("header", True).option("nullValue", null_value).csv(out)
     )

@@ -58,9 +58,10 @@ def dedup_articles_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def clean_article_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The cleaning job: raw lines of all source files to clean articles,
-    written as UTF-8 JSON lines that replace earlier output."""
-    out = out_dir or run_folder(spark, "clean_articles")
-    files.sink_jsonl(clean_articles(spark, tables_dir), out, mode="overwrite")
+    written as UTF-8 JSON lines. Each run writes a new version folder below
+    ``out_dir`` (which supersedes earlier versions) and returns it."""
+    out = run_folder(spark, "clean_articles", parent=out_dir)
+    files.sink_jsonl(clean_articles(spark, tables_dir), out)
     return files.scan_jsonl(spark, out, CLEAN_SCHEMA)
 
 
@@ -84,9 +85,10 @@ def filter_comment_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_articles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Enriched articles, exported as UTF-8 JSON lines for the document store."""
-    out = out_dir or run_folder(spark, "enriched_articles")
-    files.sink_jsonl(enriched_articles(spark, tables_dir), out, mode="overwrite")
+    """Enriched articles, exported as UTF-8 JSON lines for the document store
+    into a new version folder below ``out_dir``."""
+    out = run_folder(spark, "enriched_articles", parent=out_dir)
+    files.sink_jsonl(enriched_articles(spark, tables_dir), out)
     return files.scan_jsonl(spark, out, ENRICHED_SCHEMA)
 
 

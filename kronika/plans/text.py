@@ -34,7 +34,7 @@ def write_word_counts(
     """The word table as '(word,count)' UTF-8 lines in part files under a
     folder named for the current hour, rolling to a new part file past
     ``max_lines_per_file`` lines. Returns the lines as written."""
-    out = out_dir or run_folder(spark, "word_counts")
+    out = run_folder(spark, "word_counts", parent=out_dir)
     dated = os.path.join(out, datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%d--%H"))
     files.sink_text_rows(X.counts_as_lines(word_count(spark, tables_dir)), dated, max_lines_per_file)
     return spark.read.text(dated).withColumnRenamed("value", "line")

@@ -2,7 +2,8 @@
 
 Schemas are declared wherever they are known, so no extra pass infers them;
 only the CSV reader for headed files with unknown columns infers types, as
-its callers ask for.
+its callers ask for. Writers create new folders or add files; none of them
+deletes existing output.
 """
 
 from __future__ import annotations
@@ -37,8 +38,9 @@ def scan_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
     return spark.read.schema(schema).option("sep", sep).csv(path)
 
 
-def sink_jsonl(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """UTF-8 JSON lines; ``overwrite`` replaces earlier output, ``append`` adds."""
+def sink_jsonl(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """UTF-8 JSON lines into a new folder (``errorifexists``, the default) or
+    added to an existing one (``append``)."""
     (
         df.write.mode(mode)
         .option("encoding", "UTF-8")
@@ -48,7 +50,7 @@ def sink_jsonl(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
-def sink_csv(df: DataFrame, path: str, mode: str = "overwrite", sep: str = ",", null_value: str = "") -> None:
+def sink_csv(df: DataFrame, path: str, mode: str = "errorifexists", sep: str = ",", null_value: str = "") -> None:
     """CSV with one header per part file; values are not trimmed."""
     (
         df.write.mode(mode)
@@ -61,7 +63,7 @@ def sink_csv(df: DataFrame, path: str, mode: str = "overwrite", sep: str = ",",
     )
 
 
-def sink_text_rows(df: DataFrame, path: str, max_records_per_file: int = 0, mode: str = "overwrite") -> None:
+def sink_text_rows(df: DataFrame, path: str, max_records_per_file: int = 0, mode: str = "errorifexists") -> None:
     """One line per row of a single string column; ``max_records_per_file``
     rolls to a new part file past that many lines."""
     writer = df.write.mode(mode).option("encoding", "UTF-8")

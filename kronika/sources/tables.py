@@ -40,6 +40,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder below the checkpoint root for one run of a job."""
-    return os.path.join(checkpoint_root(spark), "kronika", f"{purpose}-{uuid.uuid4().hex}")
+def run_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A new, unique folder name for one run of a job, below ``parent`` or
+    else below the checkpoint root. Jobs write new versions there instead of
+    replacing earlier output, so nothing a caller owns is ever deleted."""
+    base = parent if parent else os.path.join(checkpoint_root(spark), "kronika")
+    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")

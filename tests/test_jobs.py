@@ -56,7 +56,7 @@ def test_page_ingest_matches_python(spark):
     raw_lines = [json.loads(line) for f in glob.glob(os.path.join(out, "raw", "*.json"))
                  for line in open(f, encoding="utf-8")]
     assert sorted(r["seq"] for r in raw_lines) == sorted(r["seq"] for r in extracted)
-    failures = spark.read.option("header", True).csv(os.path.join(out, "failures")).collect()
+    failures = spark.read.option("header", True).csv(glob.glob(os.path.join(out, "failures-*"))).collect()
     assert {r.page_id for r in failures} == {str(r.page_id) for r in pages.extraction_failures(spark, d).collect()}
 
 
@@ -84,6 +84,6 @@ def test_exports_are_json_lines(spark):
     d = data_dir(SF)
     out = tempfile.mkdtemp(prefix="export-", dir="/tmp")
     enriched = news.enrich_articles(spark, d, out_dir=out)
-    lines = [json.loads(line) for f in glob.glob(os.path.join(out, "*.json")) for line in open(f, encoding="utf-8")]
+    lines = [json.loads(line) for f in glob.glob(os.path.join(out, "*", "*.json")) for line in open(f, encoding="utf-8")]
     assert len(lines) == enriched.count() == news.enriched_articles(spark, d).count()
     assert {"seq", "title", "word_lengths", "covid_count", "weekday"} <= set(lines[0])
