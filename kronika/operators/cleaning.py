@@ -5,15 +5,15 @@ Input is a table of raw JSON lines with an explicit input order ``seq``
 several records with one title survives, so it is carried as data rather than
 inferred from partition layout.
 
-Deduplication never gathers one title's rows into one task: the smallest
-``seq`` per title comes from a partially aggregated ``groupBy`` (a hot title is
-reduced to one row per map task before the shuffle), and the surviving rows are
-picked by a semi-join on the unique ``seq``, which spreads evenly.
+Deduplication never gathers one title's rows into one task: the row with
+the smallest ``seq`` per title comes from a ``min_by`` aggregate, which Spark
+combines on the map side, so a hot title reaches the shuffle as one row per
+map task. The lines are parsed once; the whole row travels in the aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kronika.functions import records as R
@@ -83,21 +83,21 @@ def normalize_articles(records: DataFrame, carry: tuple[str, ...] = ()) -> DataF
     return _normalized(parse_article_lines(records, carry=carry), carry)
 
 
-def first_per_key(df: DataFrame, key: str | Column, order: str = "seq") -> DataFrame:
-    """Rows of ``df`` that have the smallest ``order`` value of their ``key``.
+def first_per_key(df: DataFrame, key: str, order: str = "seq") -> DataFrame:
+    """Rows of ``df`` that have the smallest ``order`` value of their ``key``
+    (rows with a null key are dropped).
 
-    ``order`` must be unique. The per-key minimum is a hash aggregate with
-    map-side combining, and the rows are selected by a semi-join on ``order``
-    itself, so a key holding a third of all rows causes no skew.
+    ``order`` must be unique. ``min_by`` over the whole row is combined on the
+    map side, so a key holding a third of all rows reaches the shuffle as one
+    row per map task; the input is computed once.
     """
-    key_col = F.col(key) if isinstance(key, str) else key
+    cols = df.columns
     firsts = (
-        df.where(key_col.isNotNull())
-        .groupBy(key_col.alias("_key"))
-        .agg(F.min(order).alias(order))
-        .select(order)
+        df.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("_key"))
+        .agg(F.min_by(F.struct(*cols), F.col(order)).alias("_row"))
     )
-    return df.join(firsts, on=order, how="left_semi")
+    return firsts.select(*[F.col("_row")[c].alias(c) for c in cols])
 
 
 def dedup_articles_keep_first(normalized: DataFrame, key: str = "title") -> DataFrame:

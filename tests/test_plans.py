@@ -29,7 +29,7 @@ def test_hot_title_is_deduplicated_without_gathering_it(spark):
     raw = spark.createDataFrame(list(enumerate(lines)), "seq long, line string").repartition(8)
     clean = C.clean_article_records(raw)
     plan = plan_of(clean)
-    assert "Window" not in plan and "LeftSemi" in plan
+    assert "Window" not in plan and "partial_min_by" in plan
     rows = clean.where("title = 'hot'").collect()
     assert [r.seq for r in rows] == [0]
     assert clean.count() == 1 + 2000
