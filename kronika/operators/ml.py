@@ -157,7 +157,7 @@ def tune_logistic_regression(
     elastic_net_params: tuple[float, ...] = (0.0, 0.5, 1.0),
     folds: int = 3,
     seed: int = 42,
-    parallelism: int = 4,
+    parallelism: int = 6,
 ):
     """Cross-validated mean accuracy per grid point.
 
