@@ -55,3 +55,23 @@ def test_count_lines_in_both_formats(spark):
     counts = spark.createDataFrame([("a,b", 2), ("č", 1)], "word string, n long")
     assert sorted(r.line for r in X.counts_as_lines(counts).collect()) == ["(a,b,2)", "(č,1)"]
     assert sorted(r.line for r in X.counts_as_lines(counts, fmt="space").collect()) == ["a,b 2", "č 1"]
+
+
+def test_file_readers_and_writers_round_trip(spark):
+    from kronika.sources import files
+
+    folder = tempfile.mkdtemp(prefix="rt-", dir="/tmp")
+    rows = [(1, "kůň, \"quoted\"", None), (2, " padded ", 2.5)]
+    df = spark.createDataFrame(rows, "id long, text string, x double")
+    files.sink_jsonl(df, os.path.join(folder, "j"))
+    back = files.scan_jsonl(spark, os.path.join(folder, "j"), "id long, text string, x double")
+    assert sorted(tuple(r) for r in back.collect()) == rows
+    files.sink_csv(df, os.path.join(folder, "c"), null_value="NA")
+    back = files.scan_csv_inferred(spark, os.path.join(folder, "c"), null_value="NA")
+    assert sorted(tuple(r) for r in back.collect()) == rows
+    with open(os.path.join(folder, "movies.txt"), "w", encoding="utf-8") as fh:
+        fh.write("1|Toy Story (1995)\n2|Kůň (2001)\n")
+    movies = files.scan_delimited(spark, os.path.join(folder, "movies.txt"), "movie_id long, name string", sep="|")
+    assert [tuple(r) for r in movies.orderBy("movie_id").collect()] == [(1, "Toy Story (1995)"), (2, "Kůň (2001)")]
+    lines = files.scan_text_lines(spark, os.path.join(folder, "movies.txt"))
+    assert lines.count() == 2
