@@ -87,3 +87,44 @@ def test_exports_are_json_lines(spark):
     lines = [json.loads(line) for f in glob.glob(os.path.join(out, "*", "*.json")) for line in open(f, encoding="utf-8")]
     assert len(lines) == enriched.count() == news.enriched_articles(spark, d).count()
     assert {"seq", "title", "word_lengths", "covid_count", "weekday"} <= set(lines[0])
+
+
+def test_listing_links_match_a_plain_scan(spark):
+    """The stored listing pages are regular enough for a plain pattern scan."""
+    import html as html_lib
+
+    d = data_dir(SF)
+    pages_df = spark.read.parquet(os.path.join(d, "web_pages.parquet")).where("status = 200 AND html IS NOT NULL")
+    expected = []
+    for r in pages_df.select("page_id", "html").collect():
+        box = re.search(r'<div class="content">(.*?)</div><div class="content">', r.html, re.S)
+        if not box:
+            continue
+        hrefs = [html_lib.unescape(h) for h in re.findall(r'<a class="art-link" href="([^"]*)"', box.group(1))]
+        expected += [(r.page_id, i, h) for i, h in enumerate(h for h in hrefs if not h.endswith("/foto"))]
+    got = [tuple(r) for r in pages.list_article_links(spark, d).collect()]
+    assert sorted(got) == sorted(expected) and got
+
+
+def test_article_fields_match_a_plain_scan(spark):
+    import html as html_lib
+
+    d = data_dir(SF)
+    got = {r.page_id: r for r in pages.extract_articles(spark, d).collect()}
+    pages_df = spark.read.parquet(os.path.join(d, "web_pages.parquet"))
+    checked = 0
+    for r in pages_df.where(pages_df.page_id.isin(list(got))).select("page_id", "html").collect():
+        title = re.search(r'<h1 itemprop="name headline">(.*?)</h1>', r.html, re.S)
+        time = re.search(r'<span class="time-date" content="([^"]*)"', r.html)
+        tag_box = re.search(r'<div class="tag-list">(.*?)</div>', r.html, re.S)
+        body = re.search(r'<div class="text">(.*?)</div>', r.html, re.S)
+        if not (title and time and tag_box and body) or "<" in title.group(1):
+            continue
+        row = got[r.page_id]
+        assert row.title == html_lib.unescape(title.group(1)).strip()
+        assert row.time == time.group(1)
+        tags = [html_lib.unescape(t).strip() for t in re.findall(r"<a [^>]*>([^<]*)</a>", tag_box.group(1))]
+        assert row.tags == tags
+        assert row.images == len(re.findall(r"<img\b", body.group(1)))
+        checked += 1
+    assert checked > len(got) // 2

@@ -64,3 +64,32 @@ def test_r2_definition(spark):
     assert abs(r2 - (1 - 0.5 / 2.0)) < 1e-12
     flat = spark.createDataFrame([(2.0, 1.0), (2.0, 3.0)], "price_per_unit_area double, prediction double")
     assert M.regression_r2(flat).collect()[0].r2 is None
+
+
+def test_features_follow_the_category_indexes(spark):
+    prepared = models.prepared_flights(spark, data_dir(SF))
+    index = {(r["column"], r["value"]): r["index"] for r in M.index_categories(prepared).collect()}
+    sizes = {c: sum(1 for (col, _v) in index if col == c) for c in M.FLIGHT_CATEGORIES}
+    rows = M.assemble_features(prepared).limit(50).collect()
+    full = {(r.unique_carrier, r.origin, r.dest, r.crs_dep_time): r for r in prepared.collect()}
+    for r in rows:
+        src = full[(r.unique_carrier, r.origin, r.dest, r.crs_dep_time)]
+
+        def onehot(c, v):
+            vec = [0.0] * sizes[c]
+            vec[index[(c, v)]] = 1.0
+            return vec
+
+        expected = [float(src[c]) for c in M.FLIGHT_PREDICTORS[:6]] + onehot("unique_carrier", src.unique_carrier)
+        expected += [float(src.crs_elapsed_time)] + onehot("origin", src.origin) + onehot("dest", src.dest)
+        expected += [float(src.distance)]
+        assert r.features == expected
+
+
+def test_tuning_reports_each_grid_point_once(spark):
+    rows = models.tune_logistic_regression(spark, data_dir(SF)).collect()
+    grid = {(r.reg_param, r.elastic_net_param) for r in rows}
+    assert grid == {(a, b) for a in (0.1, 0.01) for b in (0.0, 0.5, 1.0)}
+    assert sum(r.best for r in rows) == 1
+    best = [r for r in rows if r.best][0]
+    assert best.accuracy == max(r.accuracy for r in rows)
