@@ -65,12 +65,13 @@ def index_categories(prepared: DataFrame, cols: list[str] = FLIGHT_CATEGORIES) -
     """``column, value, index``: each column's distinct values ordered by
     frequency descending, then value; the index is the 0-based position.
     This is the order MLlib's StringIndexer uses."""
-    counts = None
-    for c in cols:
-        part = prepared.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(c).alias("column"), "value", "n"
-        )
-        counts = part if counts is None else counts.unionByName(part)
+    # One scan: every row gives one (column, value) pair per column.
+    pairs = prepared.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])
+        ).alias("p")
+    ).select("p.*")
+    counts = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("column").orderBy(F.desc("n"), F.asc("value"))
     return counts.select("column", "value", (F.row_number().over(w) - 1).cast("int").alias("index"))
 
@@ -94,17 +95,17 @@ def one_hot_encode(indexes: DataFrame) -> DataFrame:
 
 def flight_feature_stages(cols: list[str] = FLIGHT_CATEGORIES) -> list:
     """Indexers, encoder and assembler producing ``features``."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep",
-                      stringOrderType="frequencyDesc")
-        for c in cols
-    ]
+    # One indexer for all columns counts their values in a single pass.
+    indexer = StringIndexer(
+        inputCols=list(cols), outputCols=[f"{c}_idx" for c in cols], handleInvalid="keep",
+        stringOrderType="frequencyDesc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in cols], outputCols=[f"{c}_vec" for c in cols], dropLast=True
     )
     ordered = [f"{c}_vec" if c in cols else c for c in FLIGHT_PREDICTORS]
     assembler = VectorAssembler(inputCols=ordered, outputCol="features")
-    return [*indexers, encoder, assembler]
+    return [indexer, encoder, assembler]
 
 
 def assemble_features(prepared: DataFrame) -> DataFrame:
