@@ -19,7 +19,7 @@ def parse_feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FD.order_anomalies(FD.parse_feed_messages(_messages(spark, tables_dir)))
+    return FD.order_anomalies(FD.decode_feed_values(_messages(spark, tables_dir)))
 
 
 # ------------------------------------------ expected results in DuckDB SQL
