@@ -115,7 +115,15 @@ def clean_article_records(records: DataFrame, carry: tuple[str, ...] = ()) -> Da
 def duplicate_title_report(records: DataFrame) -> DataFrame:
     """Every raw record whose exact title already appeared at a smaller seq,
     among lines that are JSON objects with a string title (valid or not)."""
-    titled = parse_article_lines(records).where(F.col("title").isNotNull())
+    return duplicates_from_parsed(parse_article_lines(records).select("seq", "title", "time_text"))
+
+
+def duplicates_from_parsed(parsed: DataFrame) -> DataFrame:
+    """The duplicate report from parsed lines (``seq, title, time_text``): the
+    first seq per title is a partially aggregated minimum, and every other
+    titled row is kept by an anti-join on the unique seq, so a hot title is
+    never gathered into one task."""
+    titled = parsed.where(F.col("title").isNotNull())
     firsts = (
         titled.groupBy("title").agg(F.min("seq").alias("seq")).select("seq")
     )
@@ -125,21 +133,29 @@ def duplicate_title_report(records: DataFrame) -> DataFrame:
 
 
 def cleaning_report(records: DataFrame) -> DataFrame:
-    """One row of counts and shares for a cleaning run.
+    """One row of counts and shares for a cleaning run over raw lines."""
+    return report_from_parsed(parse_article_lines(records).select("seq", "title", "valid"))
+
+
+def report_from_parsed(parsed: DataFrame) -> DataFrame:
+    """The cleaning report from parsed lines (``seq, title, valid``).
 
     Raw duplicates are the titled rows beyond the first of each title, so the
     whole report is one aggregation over the parsed lines together with the
-    rows of the clean table; the clean rows are recounted rather than assumed
-    unique, so the report checks the deduplication it describes.
+    rows of the clean titles; the deduplicated titles are recounted rather
+    than assumed unique, so the report checks the deduplication it describes.
+    Callers that checkpoint ``parsed`` parse each line once.
     """
-    parsed = parse_article_lines(records)
     raw = parsed.select(
         F.lit(True).alias("_raw"),
         F.col("title").alias("raw_title"),
         "valid",
         F.lit(None).cast("string").alias("out_title"),
     )
-    clean = clean_article_records(records).select(
+    kept = first_per_key(
+        parsed.where("valid").select("seq", F.lower("title").alias("title")), "title"
+    )
+    clean = kept.select(
         F.lit(False).alias("_raw"),
         F.lit(None).cast("string").alias("raw_title"),
         F.lit(False).alias("valid"),

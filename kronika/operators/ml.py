@@ -80,10 +80,18 @@ def one_hot_encode(indexes: DataFrame) -> DataFrame:
     """``column, value, vector``: a 1.0 at the value's index in a vector as
     long as the column's number of values; one extra row per column with a
     null value stands for an unseen value, all zeros."""
-    sizes = indexes.groupBy("column").agg(F.count(F.lit(1)).cast("int").alias("size"))
-    unseen = sizes.select("column", F.lit(None).cast("string").alias("value"), F.col("size").alias("index"))
-    everything = indexes.unionByName(unseen)
-    with_size = everything.join(sizes, "column")
+    # The column's size comes from a window over the (small) index table, and
+    # the unseen-value row rides along with index 0, so the flights behind the
+    # indexes are read once.
+    sized = indexes.withColumn(
+        "size", F.count(F.lit(1)).over(Window.partitionBy("column")).cast("int")
+    )
+    entry = F.struct(F.col("value"), F.col("index"))
+    unseen = F.struct(F.lit(None).cast("string").alias("value"), F.col("size").alias("index"))
+    with_size = sized.select(
+        "column", "size",
+        F.explode(F.when(F.col("index") == 0, F.array(entry, unseen)).otherwise(F.array(entry))).alias("e"),
+    ).select("column", "size", "e.value", "e.index")
     vector = F.transform(
         F.sequence(F.lit(0), F.col("size") - 1),
         lambda i: F.when(i == F.col("index"), F.lit(1.0)).otherwise(F.lit(0.0)),

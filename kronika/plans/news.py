@@ -66,11 +66,17 @@ def clean_article_records(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def duplicate_title_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.duplicate_title_report(article_lines(spark, tables_dir))
+    """Reads the parsed titles twice (first seq per title, then the rest), so
+    their narrow projection is checkpointed and the lines are parsed once."""
+    parsed = C.parse_article_lines(article_lines(spark, tables_dir)).select("seq", "title", "time_text")
+    return C.duplicates_from_parsed(parsed.checkpoint(eager=True))
 
 
 def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.cleaning_report(article_lines(spark, tables_dir))
+    """The report reads the parsed lines twice (counts and deduplication), so
+    their narrow projection is checkpointed and the lines are parsed once."""
+    parsed = C.parse_article_lines(article_lines(spark, tables_dir)).select("seq", "title", "valid")
+    return C.report_from_parsed(parsed.checkpoint(eager=True))
 
 
 def extract_json_field(spark: SparkSession, tables_dir: str) -> DataFrame:
