@@ -179,7 +179,12 @@ def tag_share_with_others(enriched: DataFrame, k: int = 5, others_label: str = "
     The grand total travels as one extra row beside the ``k`` kept rows, so
     the final window sees at most ``k + 1`` rows.
     """
-    counts = articles_per_tag(enriched, keep_untagged=True)
+    return tag_share_from_counts(articles_per_tag(enriched, keep_untagged=True), k, others_label)
+
+
+def tag_share_from_counts(counts: DataFrame, k: int = 5, others_label: str = "Others") -> DataFrame:
+    """``tag_share_with_others`` from a ``tag, n`` table, which it reads twice
+    (the top ``k`` and the grand total); checkpoint a large one first."""
     top = (
         counts.orderBy(F.desc("n"), F.asc_nulls_last("tag"))
         .limit(k)

@@ -208,7 +208,10 @@ def word_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tag_share_with_others(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.tag_share_with_others(enriched_articles(spark, tables_dir))
+    """The tag counts feed both the top slices and the total, so they are
+    checkpointed (one row per tag) and the article lines are parsed once."""
+    counts = A.articles_per_tag(enriched_articles(spark, tables_dir), keep_untagged=True)
+    return A.tag_share_from_counts(counts.checkpoint(eager=True))
 
 
 # ------------------------------------------------------ raw-line word counts

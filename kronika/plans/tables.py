@@ -52,8 +52,10 @@ def most_connected_node(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def least_connected_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The degrees feed both the minimum and the tie list, so they are
+    checkpointed (one row per node) and the graph lines are read once."""
     names = read_table(spark, tables_dir, "node_names")
-    return TB.least_connected_nodes(node_degrees(spark, tables_dir), names)
+    return TB.least_connected_nodes(node_degrees(spark, tables_dir).checkpoint(eager=True), names)
 
 
 # ------------------------------------------ expected results in DuckDB SQL
