@@ -18,6 +18,7 @@ def _record(**over):
 
 
 def test_rejects_each_malformed_record(spark):
+    # Malformed and cut-off records, made up for the test.
     bad = [
         _record(time="2020-12-31T23:30:00"),
         _record(time="2020-12-31T23:30:00.123Z"),

@@ -16,6 +16,7 @@ def test_money_is_exact_to_the_cent(spark):
 
 
 def test_weather_parsing_and_minimum(spark):
+    # Station lines with padded, truncated and malformed fields, made up for the test.
     lines = [
         "S1,20000101,TMIN,-50,,,E,",
         "S1,20000102, TMIN ,-70,,,E,",
