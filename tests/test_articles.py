@@ -101,3 +101,32 @@ def test_quietest_month_and_cumulative(spark):
     assert (q.month, q.n) == (2, 1)
     cum = [(r.year, r.cumulative) for r in A.cumulative_articles_by_year(df).orderBy("year").collect()]
     assert cum == [(2020, 1), (2021, 3)]
+
+
+def test_histogram_matches_numpy(spark):
+    import numpy as np
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(st.integers(min_value=-50, max_value=1100), max_size=60),
+           st.sampled_from([(0, 1000, 19), (0, 20, 19), (5, 45, 8)]))
+    def check(values, spec):
+        lo, hi, bins = spec
+        df = spark.createDataFrame([(v,) for v in values], "v int")
+        rows = sorted(A.equal_width_histogram(df, "v", lo, hi, bins).collect(), key=lambda r: r.bin)
+        counts, edges = np.histogram(np.array(values, dtype=float), bins=bins, range=(lo, hi))
+        assert [r.n for r in rows] == counts.tolist()
+        assert all(abs(r.lower - edges[i]) < 1e-9 and abs(r.upper - edges[i + 1]) < 1e-9 for i, r in enumerate(rows))
+
+    check()
+
+
+def test_cumulative_ends_at_the_article_count(spark):
+    from conftest import data_dir
+    from kronika.plans import news
+
+    d = data_dir("sf0.01")
+    cum = news.cumulative_articles_by_year(spark, d).orderBy("year").collect()
+    assert cum[-1].cumulative == news.article_count(spark, d).collect()[0].n
+    assert all(a.cumulative < b.cumulative for a, b in zip(cum, cum[1:]))
