@@ -53,7 +53,10 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    split = split_flights(prepared_flights(spark, tables_dir))
+    """Every prepared flight once, marked 'train' or 'test'. A single pass
+    reads the draw once, so nothing is checkpointed here; the model jobs,
+    which read both sides many times, checkpoint the split."""
+    split = M.mark_split(prepared_flights(spark, tables_dir))
     return split.select(
         "year", "month", "day_of_month", "crs_dep_time", "unique_carrier", "origin", "dest",
         "arr_delay", "delay", "split",
