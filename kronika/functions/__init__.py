@@ -1,0 +1 @@
+"""Column expressions: tokenizers, JSON typing, time parsing, and the HTML tree."""
