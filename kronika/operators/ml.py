@@ -152,9 +152,18 @@ def classification_accuracy(scored: DataFrame, label: str = FLIGHT_LABEL) -> Dat
 
 
 def compare_classifiers(train: DataFrame, test: DataFrame, seed: int = 42) -> DataFrame:
-    """``model, accuracy`` for both classifiers on the same split."""
-    lr = classification_accuracy(delay_logistic_regression(train, test))
-    rf = classification_accuracy(delay_random_forest(train, test, seed))
+    """``model, accuracy`` for both classifiers on the same split. The feature
+    stages are fitted once on the training rows and shared by both models."""
+    features = Pipeline(stages=flight_feature_stages()).fit(train)
+    train_x = features.transform(train).select("features", FLIGHT_LABEL)
+    test_x = features.transform(test).select("features", FLIGHT_LABEL)
+
+    def scored(classifier) -> DataFrame:
+        model = classifier.setFeaturesCol("features").setLabelCol(FLIGHT_LABEL).fit(train_x)
+        return model.transform(test_x).select("prediction", FLIGHT_LABEL)
+
+    lr = classification_accuracy(scored(LogisticRegression()))
+    rf = classification_accuracy(scored(RandomForestClassifier(seed=seed)))
     return lr.select(F.lit("logistic_regression").alias("model"), "accuracy").unionByName(
         rf.select(F.lit("random_forest").alias("model"), "accuracy")
     )
@@ -170,11 +179,13 @@ def tune_logistic_regression(
 ):
     """Cross-validated mean accuracy per grid point.
 
-    Returns ``(grid, metrics)``: the grid points and their mean fold
-    accuracies, one per point; a handful of numbers that MLlib already holds
-    on the driver."""
+    The feature stages are fitted once on the training rows, as for the
+    single fit; the folds then only refit the regression. Returns ``(grid,
+    metrics)``: the grid points and their mean fold accuracies, one per
+    point; a handful of numbers that MLlib already holds on the driver."""
+    features = Pipeline(stages=flight_feature_stages()).fit(train)
+    data = features.transform(train).select("features", FLIGHT_LABEL)
     lr = LogisticRegression(featuresCol="features", labelCol=FLIGHT_LABEL)
-    pipeline = Pipeline(stages=flight_feature_stages() + [lr])
     grid = (
         ParamGridBuilder()
         .addGrid(lr.regParam, list(reg_params))
@@ -183,10 +194,10 @@ def tune_logistic_regression(
     )
     evaluator = MulticlassClassificationEvaluator(labelCol=FLIGHT_LABEL, metricName="accuracy")
     cv = CrossValidator(
-        estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
+        estimator=lr, estimatorParamMaps=grid, evaluator=evaluator,
         numFolds=folds, seed=seed, parallelism=parallelism,
     )
-    model = cv.fit(train)
+    model = cv.fit(data)
     points = [(float(p[lr.regParam]), float(p[lr.elasticNetParam])) for p in grid]
     return points, [float(m) for m in model.avgMetrics]
 
