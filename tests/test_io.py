@@ -75,3 +75,11 @@ def test_file_readers_and_writers_round_trip(spark):
     assert [tuple(r) for r in movies.orderBy("movie_id").collect()] == [(1, "Toy Story (1995)"), (2, "Kůň (2001)")]
     lines = files.scan_text_lines(spark, os.path.join(folder, "movies.txt"))
     assert lines.count() == 2
+
+
+def test_command_line_writes_a_job_result(spark):
+    from kronika.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-", dir="/tmp"), "hist")
+    main(["tables.rating_histogram", data_dir("sf0.01"), "--out", out])
+    assert spark.read.parquet(out).count() == 5
