@@ -21,10 +21,10 @@ def parse_feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publication-order anomalies over the whole stored feed.
 
-    The global lag reads its input twice (row lags and per-slice last rows),
-    so the decoded messages, narrowed to the columns the answer needs, are
-    checkpointed once: the JSON values are parsed a single time and the
-    second pass reads a small table instead of the raw feed."""
+    The range partitioning inside the global lag reads its input twice (a
+    sampling pass for the bounds and the shuffle), so the decoded messages,
+    narrowed to the columns the answer needs, are checkpointed first and the
+    JSON values are parsed once."""
     decoded = FD.decode_feed_values(_messages(spark, tables_dir)).select(
         "partition", "offset", "received_at", "title", "date"
     )
