@@ -7,6 +7,7 @@ import os
 import re
 import tempfile
 
+import pytest
 from conftest import data_dir
 from oracle import normalized
 
@@ -43,8 +44,9 @@ def _python_clean(records):
     return out
 
 
-def test_page_ingest_matches_python(spark):
-    d = data_dir(SF)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_page_ingest_matches_python(spark, scale):
+    d = data_dir(scale)
     out = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
     clean = pages.pages_to_clean_articles(spark, d, out_dir=out)
     extracted = [
@@ -89,11 +91,12 @@ def test_exports_are_json_lines(spark):
     assert {"seq", "title", "word_lengths", "covid_count", "weekday"} <= set(lines[0])
 
 
-def test_listing_links_match_a_plain_scan(spark):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_listing_links_match_a_plain_scan(spark, scale):
     """The stored listing pages are regular enough for a plain pattern scan."""
     import html as html_lib
 
-    d = data_dir(SF)
+    d = data_dir(scale)
     pages_df = spark.read.parquet(os.path.join(d, "web_pages.parquet")).where("status = 200 AND html IS NOT NULL")
     expected = []
     for r in pages_df.select("page_id", "html").collect():
@@ -106,10 +109,11 @@ def test_listing_links_match_a_plain_scan(spark):
     assert sorted(got) == sorted(expected) and got
 
 
-def test_article_fields_match_a_plain_scan(spark):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_article_fields_match_a_plain_scan(spark, scale):
     import html as html_lib
 
-    d = data_dir(SF)
+    d = data_dir(scale)
     got = {r.page_id: r for r in pages.extract_articles(spark, d).collect()}
     pages_df = spark.read.parquet(os.path.join(d, "web_pages.parquet"))
     checked = 0
