@@ -3,6 +3,7 @@
 import contextlib
 import io
 import json
+import re
 
 from conftest import data_dir
 
@@ -35,9 +36,12 @@ def test_hot_title_is_deduplicated_without_gathering_it(spark):
     assert clean.count() == 1 + 2000
 
 
-def test_global_order_uses_range_partitioning(spark):
+def test_global_order_is_lagged_within_range_slices(spark):
     plan = plan_of(feed.order_anomalies(spark, data_dir(SF)))
-    assert "rangepartitioning" in plan.lower()
+    # Rows are lagged per range slice (read back from the checkpoint that fixed
+    # the slices), never in one window over the whole table.
+    assert re.search(r"windowspecdefinition\(_bucket", plan)
+    assert "ExistingRDD" in plan or "LogicalRDD" in plan or "Scan ExistingRDD" in plan
 
 
 def test_counts_combine_before_the_shuffle(spark):
