@@ -101,6 +101,11 @@ def feed_instant(s: Column | str) -> Column:
     return _utc_instant(text, "yyyy-MM-dd HH:mm:ss.SSS")
 
 
+def arrival_time() -> Column:
+    """Processing time: the start of the current micro-batch (or query)."""
+    return F.current_timestamp()
+
+
 def iso_weekday(d: Column | str) -> Column:
     """ISO weekday, Monday = 1 ... Sunday = 7."""
     return F.weekday(_col(d)) + 1
