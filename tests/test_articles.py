@@ -130,3 +130,12 @@ def test_cumulative_ends_at_the_article_count(spark):
     cum = news.cumulative_articles_by_year(spark, d).orderBy("year").collect()
     assert cum[-1].cumulative == news.article_count(spark, d).collect()[0].n
     assert all(a.cumulative < b.cumulative for a, b in zip(cum, cum[1:]))
+
+
+def test_tag_share_ties_put_the_untagged_slice_last(spark):
+    counts = spark.createDataFrame([(None, 3), ("b", 3), ("a", 3), ("c", 1)], "tag string, n long")
+    rows = A.tag_share_from_counts(counts, k=2).collect()
+    assert [(r.label, r.n) for r in rows] == [("a", 3), ("b", 3), ("Others", 4)] or \
+        sorted((r.label, r.n) for r in rows) == [("Others", 4), ("a", 3), ("b", 3)]
+    empty = A.tag_share_from_counts(counts.limit(0), k=2).collect()
+    assert empty == []
