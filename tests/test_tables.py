@@ -80,3 +80,16 @@ def test_weather_dates_do_not_depend_on_the_session_zone(spark):
         assert TB.parse_weather_readings(df).collect()[0].date.isoformat() == "2000-01-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_top_words_drop_emptied_labels_but_keep_ranks(spark):
+    from kronika.operators import text as X
+
+    lines = spark.createDataFrame([("Kůň kůň, KŮŇ žžž",), ("žžž abc covid-19",)], "value string")
+    rows = [tuple(r) for r in X.top_words(lines, k=3).orderBy("rank").collect()]
+    # kůň 3, žžž 2, then abc / covid / 19 with 1 each: 19 sorts first.
+    assert rows == [(1, "k", 3), (3, "19", 1)]
+    counts = {r.word: r.n for r in X.word_count(lines).collect()}
+    assert counts["Kůň"] == 1 and counts["kůň,"] == 1 and counts["KŮŇ"] == 1 and counts["covid-19"] == 1
+    letters = {r.letter: r.n for r in X.initial_letter_counts(lines).collect()}
+    assert letters == {"k": 3, "a": 1, "c": 1}
