@@ -139,3 +139,15 @@ def test_tag_share_ties_put_the_untagged_slice_last(spark):
         sorted((r.label, r.n) for r in rows) == [("Others", 4), ("a", 3), ("b", 3)]
     empty = A.tag_share_from_counts(counts.limit(0), k=2).collect()
     assert empty == []
+
+
+def test_empty_corpus_reports(spark):
+    empty = spark.createDataFrame([], SCHEMA)
+    assert A.first_article(empty).collect() == []
+    assert A.quietest_month(empty).collect() == []
+    summary = A.corpus_summary(empty).collect()[0]
+    assert summary.articles == 0 and summary.total_words == 0
+    assert summary.avg_word_length is None and summary.first_year is None
+    assert A.average_images(empty).collect()[0].avg_images is None
+    assert A.average_word_length(empty).collect()[0].avg_length is None
+    assert [r.n for r in A.articles_per_weekday(A.enrich_articles(empty)).collect()] == [0] * 7
