@@ -56,3 +56,17 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<rating:int>" in plan
     plan = plan_of(news.top_long_words(spark, data_dir(SF)))
     assert "ReadSchema: struct<seq:bigint,line:string>" in plan or "ReadSchema: struct<line:string>" in plan
+
+
+def final_plan_of(df) -> str:
+    """The adaptive plan after running the query."""
+    df.write.format("noop").mode("overwrite").save()
+    return plan_of(df).split("== Initial Plan ==")[0]
+
+
+def test_each_table_is_scanned_once(spark):
+    d = data_dir(SF)
+    for job in (news.corpus_summary, news.top_long_words, news.article_extremes, text.word_count):
+        assert final_plan_of(job(spark, d)).count("Scan parquet") == 1, job.__name__
+    hyped = final_plan_of(tables.most_hyped_movies(spark, d))
+    assert hyped.count("Scan parquet") == 2  # ratings and movies
