@@ -59,9 +59,12 @@ def test_scans_read_only_needed_columns(spark):
 
 
 def final_plan_of(df) -> str:
-    """The adaptive plan after running the query."""
-    df.write.format("noop").mode("overwrite").save()
-    return plan_of(df).split("== Initial Plan ==")[0]
+    """The adaptive plan the query ran with (one line per operator)."""
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue().split("== Initial Plan ==")[0]
 
 
 def test_each_table_is_scanned_once(spark):
