@@ -83,3 +83,14 @@ def test_command_line_writes_a_job_result(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-", dir="/tmp"), "hist")
     main(["tables.rating_histogram", data_dir("sf0.01"), "--out", out])
     assert spark.read.parquet(out).count() == 5
+
+
+def test_command_line_rejects_unknown_jobs():
+    import pytest
+
+    from kronika.__main__ import main
+
+    with pytest.raises(SystemExit):
+        main(["nowhere.job", "/tmp"])
+    with pytest.raises(SystemExit):
+        main(["news.no_such_job", "/tmp"])
