@@ -7,7 +7,8 @@ questions, monitors live feeds with Structured Streaming, and trains MLlib
 models for flight delays and house prices.
 
 Every operator is a function from DataFrames to a DataFrame; whole jobs live in
-``kronika.plans`` and take ``(spark, tables_dir)``.
+``kronika.plans`` and take ``(spark, tables_dir)``; ``python -m kronika`` runs
+any of them from a shell.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
