@@ -59,10 +59,11 @@ class Texts:
 
 
 def text_slices(
-    batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
+    batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES, max_rows: int = 1 << 20
 ) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Cut batches so that each slice holds about ``max_bytes`` of text (one
-    longer text makes a slice of its own). A null text counts as empty."""
+    longer text makes a slice of its own) and at most ``max_rows`` rows. A
+    null text counts as empty."""
     for batch in batches:
         column_texts = pc.fill_null(batch.column(column), "")
         if isinstance(column_texts, pa.ChunkedArray):
@@ -77,6 +78,7 @@ def text_slices(
         first = 0
         while first < n:
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + max_bytes, "right")) - 1)
+            last = min(last, first + max_rows)
             own = offsets[first : last + 1]
             padded = np.zeros(own[-1] - own[0] + 8, np.uint8)
             padded[:-8] = data[own[0] : own[-1]]
