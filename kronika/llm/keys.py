@@ -12,3 +12,13 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     """Add a 128-bit digest of id and text. Rows that share it are copies in
     every respect that the operators look at."""
     return docs.withColumns({k: F.xxhash64(F.lit(i), "doc_id", "text") for i, k in enumerate(ROW_KEY)})
+
+
+def join_by_group(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join rows with an aggregate that has one row per ``key``.
+
+    The aggregate is already dealt by its key, and then Spark cannot split the
+    partition of a hot key. Wrapped in a struct the key is another expression,
+    so both sides are dealt for the join and large partitions can be split."""
+    wrapped = rows.withColumn("_group", F.struct(key))
+    return wrapped.join(groups.withColumn("_group", F.struct(key)).drop(key), "_group").drop("_group")

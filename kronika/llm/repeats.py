@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_intdigest
 
 from kronika.llm.arrays import NOT_SPACE, Texts, find_words, hash_runs, hash_spans, text_slices
-from kronika.llm.keys import ROW_KEY, with_row_key
+from kronika.llm.keys import ROW_KEY, join_by_group, with_row_key
 from kronika.sources.tables import read_table
 
 WINDOW = 35
@@ -171,7 +171,7 @@ def repeated_windows(docs: DataFrame, window: int, group: int) -> DataFrame:
     number of neighbouring windows that occur elsewhere too."""
     runs = find_runs(docs, window)
     copies = runs.groupBy("anchor").agg(F.count("*").alias("copies")).where("copies > 1")
-    of_document = runs.join(copies, "anchor").groupBy(*ROW_KEY).agg(
+    of_document = join_by_group(runs, copies, "anchor").groupBy(*ROW_KEY).agg(
         F.collect_set(F.struct("anchor", "start", "windows", "copies")).alias("runs")
     )
     subtrees = (

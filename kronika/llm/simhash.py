@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from kronika.llm.arrays import text_slices
-from kronika.llm.keys import ROW_KEY, with_row_key
+from kronika.llm.keys import ROW_KEY, join_by_group, with_row_key
 from kronika.sources.tables import read_table, run_folder
 
 BITS = 64
@@ -216,11 +216,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         around = now.unionByName(now.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = around.groupBy("node").agg(F.min("root").alias("least"))
         larger = (
-            around.join(least, "node").where("root > node")
+            join_by_group(around, least, "node").where("root > node")
             .select(F.col("root").alias("node"), F.least("node", "least").alias("root")).distinct()
         )
         least = larger.groupBy("node").agg(F.min("root").alias("least"))
-        smaller = larger.join(least, "node").where("root != least").select(F.col("root").alias("node"), F.col("least").alias("root"))
+        smaller = join_by_group(larger, least, "node").where("root != least").select(F.col("root").alias("node"), F.col("least").alias("root"))
         step += 1
         now = stored(step, smaller.unionByName(least.withColumnRenamed("least", "root")).distinct())
 
@@ -239,7 +239,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
     heads = rooted.groupBy("root").agg(F.min("first").alias("head"))
-    named = rooted.join(heads, "root").select("fingerprint", "head")
+    named = join_by_group(rooted, heads, "root").select("fingerprint", "head")
     is_head = (F.col("key1") == F.col("head.key1")) & (F.col("key2") == F.col("head.key2"))
     return prints.join(named, "fingerprint").select(
         "doc_id", *ROW_KEY, "fingerprint", F.col("head.doc_id").alias("component_id"), is_head.alias("stays")

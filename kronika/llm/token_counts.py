@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kronika.llm.arrays import text_slices
+from kronika.llm.keys import join_by_group
 from kronika.llm.tokens import encoder, read_tokenizer, tokenizer_path
 from kronika.sources.tables import read_table, run_folder
 
@@ -66,7 +67,7 @@ def count_tokens(docs: DataFrame, definition: str, cache: str, limit: int = 512)
         F.octet_length(normalised(F.col("text"))).cast("long").alias("n_bytes"),
         content_digest(F.col("text")).alias("content"),
     )
-    return sizes.join(stored(), "content").select(
+    return join_by_group(sizes, stored(), "content").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )
 
