@@ -29,9 +29,9 @@ from kronika.llm.arrays import ALPHANUMERIC, LOWER, Texts, find_words, hash_span
 from kronika.sources.tables import read_table
 
 # Labelled documents of each kind that the model is fitted on, at most.
-SAMPLE = 3000
+SAMPLE = 2000
 PREFIXES = (4, 5, 6, 7)
-MAX_FEATURES = 1024
+MAX_FEATURES = 512
 # A feature is kept if it is in this many documents and its share of toxic
 # ones is beyond chance by this chi-square.
 MIN_DOCUMENTS = 4
@@ -88,7 +88,7 @@ def logistic(x: np.ndarray) -> np.ndarray:
 
 
 def fit_cumulative_link(
-    x: np.ndarray, grade: np.ndarray, share: np.ndarray, penalty: float = 1e-4, steps: int = 400, rate: float = 0.1
+    x: np.ndarray, grade: np.ndarray, share: np.ndarray, penalty: float = 1e-5, steps: int = 800, rate: float = 0.1
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of greatest penalized likelihood, by Adam.
     ``share`` weighs the rows. Thresholds after the first are kept in order by
@@ -100,7 +100,7 @@ def fit_cumulative_link(
     for step in range(1, steps + 1):
         weights, gaps = at[: x.shape[1]], np.exp(at[x.shape[1] + 1 :])
         thresholds = at[x.shape[1]] + np.concatenate([[0.0], np.cumsum(gaps)])
-        below = logistic(np.concatenate([[-np.inf], thresholds, [np.inf]]) - (x @ weights)[:, None])
+        below = logistic(np.concatenate([[-np.inf], thresholds, [np.inf]]) - (x @ weights.astype(x.dtype))[:, None])
         rows = np.arange(len(grade))
         upper, lower = below[rows, grade + 1], below[rows, grade]
         likelihood = np.maximum(upper - lower, 1e-12)
@@ -109,7 +109,7 @@ def fit_cumulative_link(
         by_threshold[rows, grade] -= lower * (1 - lower) / likelihood
         by_threshold = share @ by_threshold[:, 1:-1]
         rising = np.cumsum(by_threshold[::-1])[::-1]
-        slope = np.concatenate([x.T @ (share * (upper + lower - 1)) - penalty * weights, rising[:1], rising[1:] * gaps])
+        slope = np.concatenate([(share * (upper + lower - 1)).astype(x.dtype) @ x - penalty * weights, rising[:1], rising[1:] * gaps])
         mean = 0.9 * mean + 0.1 * slope
         square = 0.999 * square + 0.001 * slope**2
         at = at + rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
