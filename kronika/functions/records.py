@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An ISO date-time with whole seconds and a mandatory zone: Z or +hh:mm / -hh:mm
-# with an offset hour of 00-14. Java's \d is ASCII-only.
-ARTICLE_TIME_PATTERN = (
-    r"^\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])"
-    r"T([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-    r"(Z|[+-](0\d|1[0-4]):[0-5]\d)$"
-)
+# The shape of a date and time with whole seconds; its calendar check follows.
+# Java's \d is ASCII-only, and \z, unlike $, matches before no final line break.
+CLOCK_SHAPE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
+# Z, or an offset of up to 14 hours and 59 minutes.
+ZONE_SHAPE = r"(Z|[+-](0\d|1[0-4]):[0-5]\d)\z"
+# Follows a line when it is parsed, to show that the line ended with its value.
+END_MARK = "end of line"
 WALL_CLOCK_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
@@ -26,8 +26,13 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_variant(line: Column | str) -> Column:
-    """The JSON text as a VARIANT; null for bad or empty JSON."""
-    return F.try_parse_json(_col(line))
+    """The JSON text as a VARIANT; null for bad or empty JSON.
+
+    The parser stops after the first value. Put into an array with a mark
+    behind it, text after the value shows: it breaks the array or moves the mark."""
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(line), F.lit(f',"{END_MARK}"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == END_MARK) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def variant_type(v: Column, path: str) -> Column:
@@ -78,7 +83,7 @@ def _utc_instant(text: Column, fmt: str) -> Column:
 def is_article_time(s: Column) -> Column:
     """True when ``s`` is YYYY-MM-DDThh:mm:ss plus a zone and names a real
     calendar date."""
-    return s.rlike(ARTICLE_TIME_PATTERN) & _utc_instant(
+    return s.rlike(CLOCK_SHAPE + ZONE_SHAPE) & _utc_instant(
         F.substring(s, 1, 19), WALL_CLOCK_FORMAT
     ).isNotNull()
 
@@ -87,7 +92,7 @@ def wall_clock(s: Column | str) -> Column:
     """The date and time written before any offset, as TIMESTAMP_NTZ, without
     converting between zones; null when unparseable."""
     head = F.substring(_col(s), 1, 19)
-    ok = head.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$") & _utc_instant(
+    ok = head.rlike(CLOCK_SHAPE + r"\z") & _utc_instant(
         head, WALL_CLOCK_FORMAT
     ).isNotNull()
     return F.when(ok, F.to_timestamp_ntz(head, F.lit(WALL_CLOCK_FORMAT)))

@@ -87,17 +87,14 @@ def first_per_key(df: DataFrame, key: str, order: str = "seq") -> DataFrame:
     """Rows of ``df`` that have the smallest ``order`` value of their ``key``
     (rows with a null key are dropped).
 
-    ``order`` must be unique. ``min_by`` over the whole row is combined on the
-    map side, so a key holding a third of all rows reaches the shuffle as one
-    row per map task; the input is computed once.
+    ``order`` must be unique. The aggregate is combined on the map side, so a
+    key holding a third of all rows reaches the shuffle as one row per map
+    task; the input is computed once. Every column has an aggregate of its own,
+    so those that a query doesn't use are never shuffled.
     """
-    cols = df.columns
-    firsts = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("_key"))
-        .agg(F.min_by(F.struct(*cols), F.col(order)).alias("_row"))
-    )
-    return firsts.select(*[F.col("_row")[c].alias(c) for c in cols])
+    rest = [c for c in df.columns if c != key]
+    firsts = df.where(F.col(key).isNotNull()).groupBy(key).agg(*[F.min_by(c, order).alias(c) for c in rest])
+    return firsts.select(*df.columns)
 
 
 def dedup_articles_keep_first(normalized: DataFrame, key: str = "title") -> DataFrame:

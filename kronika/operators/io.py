@@ -30,10 +30,12 @@ def union_csv_files(spark: SparkSession, paths: list[str], null_value: str | Non
 
 def read_partial_counts(spark: SparkSession, folder: str, glob: str = "*.txt", sep: str = " ") -> DataFrame:
     """``key, n`` rows of the ``key count`` lines in the part files under
-    ``folder`` (searched recursively) whose names match ``glob``."""
+    ``folder`` (searched recursively) whose names match ``glob``. A double
+    quote is a character like any other."""
     return (
         spark.read.schema("key string, n long")
         .option("sep", sep)
+        .option("quote", "")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", True)
         .csv(folder)

@@ -111,14 +111,14 @@ def parse_weather_readings(lines: DataFrame, col: str = "line") -> DataFrame:
     raw_value = F.get("f", 3)
     # A real calendar date in eight digits; checked as a UTC instant so the
     # session's time zone plays no part, then read as a plain date.
-    date_ok = raw_date.rlike(r"^[0-9]{8}$") & F.try_to_timestamp(
+    date_ok = raw_date.rlike(r"^[0-9]{8}\z") & F.try_to_timestamp(
         F.concat(raw_date, F.lit("Z")), F.lit("yyyyMMddX")
     ).isNotNull()
     return parts.select(
         F.get("f", 0).alias("station"),
         F.when(date_ok, F.to_date(raw_date, "yyyyMMdd")).alias("date"),
         F.get("f", 2).alias("element"),
-        F.when(raw_value.rlike(r"^[+-]?[0-9]+$"), raw_value.try_cast("int")).alias("value"),
+        F.when(raw_value.rlike(r"^[+-]?[0-9]+\z"), raw_value.try_cast("int")).alias("value"),
     )
 
 

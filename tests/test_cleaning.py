@@ -83,3 +83,10 @@ def test_titles_differing_by_space_or_accent_form_stay_apart(spark):
 def test_empty_input_report(spark):
     report = C.cleaning_report(_lines(spark, [])).collect()[0]
     assert report.input_rows == 0 and report.valid_share is None and report.invalid_share is None
+
+
+def test_text_around_a_value_makes_a_line_invalid(spark):
+    good = '{"title": "t", "time": "2021-01-01T00:00:00Z", "content": "c", "images": 0, "disc": 0, "tags": []}'
+    lines = [good, " " + good + " ", good + " x", good + good, good + "}", good + ',"end of line"', good.replace("00Z", "00Z\\n")]
+    rows = C.validate_article_records(spark.createDataFrame(list(enumerate(lines)), "seq long, line string")).collect()
+    assert [r.valid for r in sorted(rows)] == [True, True, False, False, False, False, False]

@@ -94,3 +94,9 @@ def test_command_line_rejects_unknown_jobs():
         main(["nowhere.job", "/tmp"])
     with pytest.raises(SystemExit):
         main(["news.no_such_job", "/tmp"])
+
+
+def test_partial_counts_may_have_quotes_in_keys(spark, tmp_path):
+    (tmp_path / "a.txt").write_text('"ahoj" 3\nahoj 1\n"uvozovky 5\n')
+    merged = {r.key: r.n for r in IO.merge_partial_counts(spark, str(tmp_path)).collect()}
+    assert merged == {'"ahoj"': 3, "ahoj": 1, '"uvozovky': 5}

@@ -73,3 +73,9 @@ def test_each_table_is_scanned_once(spark):
         assert final_plan_of(job(spark, d)).count("Scan parquet") == 1, job.__name__
     hyped = final_plan_of(tables.most_hyped_movies(spark, d))
     assert hyped.count("Scan parquet") == 2  # ratings and movies
+
+
+def test_reports_do_not_shuffle_article_texts(spark):
+    for job in (news.article_count, news.articles_per_year, news.top_tags):
+        shuffled = re.findall(r"Exchange\n(?:Input \[\d+\]: .*)", plan_of(job(spark, data_dir(SF))))
+        assert shuffled and not any("content" in part for part in shuffled)
