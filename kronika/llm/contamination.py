@@ -28,8 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kronika.llm.arrays import ALPHANUMERIC, LOWER, Texts, find_words, hash_spans, text_slices
-from kronika.llm.keys import ROW_KEY, with_row_key
-from kronika.sources.tables import read_table
+from kronika.llm.keys import ROW_KEY, keyed_rows, with_row_key
+from kronika.sources.tables import read_table, run_folder
 
 RUN = 10
 # Text of one benchmark block and of one shard.
@@ -212,9 +212,14 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, run: int = RUN) -> DataF
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark match, columns unchanged."""
-    hit = find_matches(docs, benchmark).where(F.size("matches") > 0).select(*ROW_KEY).distinct()
-    return with_row_key(docs).join(hit, ROW_KEY, "left_anti").select(*docs.columns)
+    """The documents without any benchmark match, columns unchanged.
+
+    The keys of the others are written first: Spark then knows how many there
+    are, and moves the texts only if the keys are too many to broadcast."""
+    spark = docs.sparkSession
+    folder = run_folder(spark, "contaminated")
+    find_matches(docs, benchmark).where(F.size("matches") > 0).select(*ROW_KEY).distinct().write.parquet(folder)
+    return keyed_rows(docs).join(spark.read.parquet(folder), ROW_KEY, "left_anti").select("row.*")
 
 
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

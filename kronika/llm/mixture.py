@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kronika.sources.tables import read_table
+from kronika.llm.keys import whole_row
+from kronika.sources.tables import read_table, run_folder
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
@@ -65,14 +66,17 @@ def fill_to_caps(sources: DataFrame, total: Column) -> DataFrame:
 def mix_sources(
     docs: DataFrame, weights: DataFrame, total_share: float = 1.5, max_epochs: float = 2.0, seed: int = 7
 ) -> DataFrame:
-    """The documents with ``size`` in words, ``source_size``, the source's
-    ``target`` and ``repeats``, how often the mix takes the document.
-    ``weights`` has a row per source: ``source`` and ``weight``."""
-    sized = docs.withColumns(
-        {
-            "size": word_count("text"),
-            "slot": F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(SLOTS)).cast("int"),
-        }
+    """Each document as a struct ``row`` with its ``size`` in words, its
+    ``source_size``, the source's ``target`` and ``repeats``, how often the mix
+    takes it. ``weights`` has a row per source: ``source`` and ``weight``.
+
+    What is found out about the sources is written first, so that Spark knows
+    its size and broadcasts it instead of moving the documents by source."""
+    sized = docs.select(
+        whole_row(docs),
+        "source",
+        word_count("text").alias("size"),
+        F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(SLOTS)).cast("int").alias("slot"),
     )
     slots = sized.groupBy("source", "slot").agg(F.sum("size").alias("slot_size"))
     sizes = slots.groupBy("source").agg(F.sum("slot_size").alias("size"))
@@ -102,13 +106,17 @@ def mix_sources(
         )
         .withColumnRenamed("source", "to")
     )
+    spark = docs.sparkSession
+    folder = run_folder(spark, "mixture")
+    last.write.parquet(folder)
+    last = spark.read.parquet(folder)
     again = (F.col("slot") <= F.coalesce("last_slot", F.lit(-1))).cast("int")
     return (
         sized.join(last, F.col("source").eqNullSafe(F.col("to")), "left")
         .withColumn("repeats", F.coalesce(F.col("whole") + again, F.lit(0)).cast("int"))
         .withColumn("target", F.coalesce("target", F.lit(0.0)))
         .withColumn("source_size", F.coalesce("source_size", F.lit(0)))
-        .select(*docs.columns, "size", "source_size", "target", "repeats")
+        .select("row", "size", "source_size", "target", "repeats")
     )
 
 
@@ -123,14 +131,12 @@ def weights_in_turn(docs: DataFrame, turn: tuple[float, ...] = (5.0, 2.0, 1.0))
 
 def repeat_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken."""
-    columns = docs.columns
-    slim = docs.select("doc_id", "text", "source")
-    mixed = mix_sources(docs, weights_in_turn(slim))
-    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("repeats")))).select(*columns)
+    mixed = mix_sources(docs, weights_in_turn(docs))
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(1), F.col("repeats")))).select("row.*")
 
 
 def corpus_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the mix takes of each document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     mixed = mix_sources(docs, weights_in_turn(docs))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
+    return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from kronika.llm.arrays import text_slices
-from kronika.llm.keys import ROW_KEY, join_by_group, with_row_key
+from kronika.llm.keys import ROW_KEY, join_by_group, keyed_rows, with_row_key
 from kronika.sources.tables import read_table, run_folder
 
 BITS = 64
@@ -249,8 +249,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without all but one of each component, columns unchanged."""
     heads = near_duplicates(docs).where("stays").select(*ROW_KEY).distinct()
-    keyed = with_row_key(docs)
-    return keyed.join(heads, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY).select(*docs.columns)
+    return keyed_rows(docs).join(heads, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY).select("row.*")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
