@@ -80,18 +80,22 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.hashes = np.zeros(0, np.uint64)  # of the known pieces, sorted
+        self.places = np.zeros(0, np.int32)  # their numbers
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1, np.int64)  # piece i is ids[ends[i]:ends[i + 1]]
 
-    def _learn(self, hashes: list[int], texts: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
         new = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, new), np.int64, len(new))
         ends = self.ends[-1] + np.cumsum(lengths)
         while ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ids[self.ends[-1] : ends[-1]] = np.fromiter((i for ids in new for i in ids), np.uint32, int(lengths.sum()))
-        self.known.update(zip(hashes, range(len(self.ends) - 1, len(self.ends) - 1 + len(new))))
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.places = np.insert(self.places, at, order + len(self.ends) - 1)
         self.ends = np.concatenate([self.ends, ends])
 
     def _find(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -104,10 +108,13 @@ class Encoder:
         else:
             full = np.diff(texts.offsets) > 0
             starts, ends = texts.offsets[:-1][full], texts.offsets[1:][full]
-        if len(self.known) > REMEMBERED or len(self.ids) > 16 * REMEMBERED or not self.pieces:
+        if len(self.hashes) > REMEMBERED or len(self.ids) > 16 * REMEMBERED or not self.pieces:
             self._forget()
         codes, hashes = pd.factorize(hash_spans(texts.data, starts, ends))
-        which = np.fromiter((self.known.get(h, -1) for h in hashes.tolist()), np.int64, len(hashes))
+        which = np.full(len(hashes), -1)
+        if len(self.hashes):
+            near = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            which = np.where(self.hashes[near] == hashes, self.places[near], -1)
         missing = np.flatnonzero(which < 0)
         if len(missing):
             at = np.zeros(len(hashes), np.int64)
@@ -115,7 +122,7 @@ class Encoder:
             whole = texts.data.tobytes()
             spans = zip(starts[at[missing]].tolist(), ends[at[missing]].tolist())
             first = len(self.ends) - 1
-            self._learn(hashes[missing].tolist(), [whole[a:b].decode("utf-8", "replace") for a, b in spans])
+            self._learn(hashes[missing], [whole[a:b].decode("utf-8", "replace") for a, b in spans])
             which[missing] = first + np.arange(len(missing))
         return which[codes], np.searchsorted(starts, texts.offsets)
 
