@@ -147,8 +147,13 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Se
     if toxic.all() or not toxic.any():
         return none
     own = [np.frombuffer(r.features, np.uint64) for r in rows]
-    found, column = np.unique(np.concatenate(own), return_inverse=True)
-    row = np.repeat(np.arange(len(own)), [len(h) for h in own])
+    row = np.repeat(np.arange(len(own), dtype=np.int32), [len(h) for h in own])
+    own = np.concatenate(own)
+    # Most features are in one document; a rough count leaves them out early.
+    rough = (own >> np.uint64(42)).astype(np.int32)
+    common = np.bincount(rough)[rough] >= MIN_DOCUMENTS
+    found, column = np.unique(own[common], return_inverse=True)
+    row = row[common]
     everywhere = np.bincount(column, minlength=len(found))
     bad = np.bincount(column, toxic[row], len(found))
     rate = toxic.mean()
