@@ -16,7 +16,7 @@ from kronika.operators import articles as A
 from kronika.operators import cleaning as C
 from kronika.operators import text as X
 from kronika.sources import files
-from kronika.sources.tables import read_table, run_folder
+from kronika.sources.tables import finish_version, latest_version, read_table, run_folder
 
 ENRICHED_SCHEMA = (
     "seq bigint, title string, time timestamp_ntz, content string, images bigint, "
@@ -59,12 +59,19 @@ def dedup_articles_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame
 def clean_article_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The cleaning job: raw lines of all source files to clean articles,
     written as UTF-8 JSON lines. Each run writes a new version folder below
-    ``out_dir`` (which supersedes earlier versions) and returns it."""
+    ``out_dir`` and returns it; it supersedes earlier ones for
+    ``read_clean_articles``."""
     out = run_folder(spark, "clean_articles", parent=out_dir)
     files.sink_jsonl(clean_articles(spark, tables_dir), out)
+    finish_version(spark, out)
     return files.scan_jsonl(spark, out, CLEAN_SCHEMA)
 
 
+def read_clean_articles(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest complete output of ``clean_article_records`` below ``out_dir``."""
+    return files.scan_jsonl(spark, latest_version(spark, out_dir, "clean_articles"), CLEAN_SCHEMA)
+
+
 def duplicate_title_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reads the parsed titles twice (first seq per title, then the rest), so
     their narrow projection is checkpointed and the lines are parsed once."""

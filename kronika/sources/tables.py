@@ -8,6 +8,8 @@ scan.
 Jobs that write intermediate files, stream checkpoints or sinks put them below
 the folder named by ``spark.checkpoint.dir``, which on a cluster is shared
 storage that survives lost executors. Each run takes its own fresh subfolder.
+Exports that supersede earlier ones are listed once they are complete, and
+``latest_version`` names the newest.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -46,3 +49,25 @@ def run_folder(spark: SparkSession, purpose: str, parent: str | None = None) ->
     replacing earlier output, so nothing a caller owns is ever deleted."""
     base = parent if parent else os.path.join(checkpoint_root(spark), "kronika")
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def _versions(parent: str, purpose: str) -> str:
+    """The list of complete versions of an export."""
+    return os.path.join(parent, f"{purpose}-versions")
+
+
+def finish_version(spark: SparkSession, folder: str) -> None:
+    """List a ``run_folder`` as a complete version of its export. Each entry is
+    a table of its own, so runs at the same time don't disturb each other."""
+    parent, name = os.path.split(folder)
+    listed = os.path.join(_versions(parent, name.rpartition("-")[0]), f"version={name}")
+    spark.range(1).select(F.current_timestamp().alias("finished_at")).coalesce(1).write.parquet(listed)
+
+
+def latest_version(spark: SparkSession, parent: str, purpose: str) -> str:
+    """The folder of the newest complete version of an export below ``parent``."""
+    listed = spark.read.schema("finished_at timestamp, version string").parquet(_versions(parent, purpose))
+    newest = listed.orderBy(F.desc("finished_at"), "version").first()
+    if newest is None:
+        raise FileNotFoundError(f"no complete version of {purpose} below {parent}")
+    return os.path.join(parent, newest.version)

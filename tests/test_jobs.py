@@ -62,6 +62,20 @@ def test_page_ingest_matches_python(spark, scale):
     assert {r.page_id for r in failures} == {str(r.page_id) for r in pages.extraction_failures(spark, d).collect()}
 
 
+def test_readers_find_the_newest_complete_output(spark):
+    out = tempfile.mkdtemp(prefix="versions-", dir="/tmp")
+    for job, read in (
+        (news.clean_article_records, news.read_clean_articles),
+        (pages.pages_to_clean_articles, pages.read_clean_pages),
+    ):
+        for scale in ("odd", "sf0.001", "odd"):
+            written = job(spark, data_dir(scale), out_dir=out)
+            assert written.count() and normalized(read(spark, out).collect()) == normalized(written.collect())
+    # A run that broke off has a folder but is not listed.
+    os.makedirs(os.path.join(out, "clean_articles-zzz"))
+    assert read(spark, out).count() == written.count() and news.read_clean_articles(spark, out).count()
+
+
 def test_dashboard_series_equal_their_parts(spark):
     d = data_dir(SF)
     series = spark.createDataFrame(news.dashboard_series(spark, d).collect())
