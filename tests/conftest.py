@@ -10,11 +10,6 @@ if REPO not in sys.path:
     sys.path.insert(0, REPO)
 
 
-def data_dir(scale: str) -> str:
-    """A data set below TEST_DATA_DIR (``sf0.001``, ``sf0.01``, ``sf0.1``, ``odd``)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

@@ -123,7 +123,7 @@ def test_histogram_matches_numpy(spark):
 
 
 def test_cumulative_ends_at_the_article_count(spark):
-    from conftest import data_dir
+    from stored_data import data_dir
     from kronika.plans import news
 
     d = data_dir("sf0.01")

@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from conftest import data_dir
+from stored_data import data_dir
 
 from kronika.operators import io as IO
 from kronika.plans import files as FP

@@ -8,7 +8,7 @@ import re
 import tempfile
 
 import pytest
-from conftest import data_dir
+from stored_data import data_dir
 from oracle import normalized
 
 from kronika.operators import articles as A

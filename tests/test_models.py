@@ -3,7 +3,7 @@
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from stored_data import data_dir
 
 from kronika.operators import ml as M
 from kronika.plans import models

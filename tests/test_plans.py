@@ -5,7 +5,7 @@ import io
 import json
 import re
 
-from conftest import data_dir
+from stored_data import data_dir
 
 from kronika.operators import cleaning as C
 from kronika.plans import feed, news, tables, text

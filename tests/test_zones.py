@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from stored_data import data_dir
 from oracle import normalized
 
 from kronika.plans import feed, news, tables
