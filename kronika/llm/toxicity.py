@@ -5,9 +5,14 @@ The model reads sparse features of a text: its lower-case words and their first
 feature is shared by all thresholds: P(grade <= k) = logistic(threshold_k -
 score). The outcome is the expected grade.
 
+A text is as severe as its most severe passage. Passages have a bounded number
+of words, overlap by half and cover the whole text, so chance features do not
+add up with its length. Learning and scoring see the same values: the logarithm
+of how often a feature is in the passage.
+
 The features and weights are learned from a bounded sample of labelled
-documents. Labels that only say toxic or not are spread over grades by how many
-words of a toxic document carry a toxic feature, in three equal parts.
+documents. Labels that only say toxic or not are spread over grades, in three
+equal parts, by the feature values of a toxic document's most telling passage.
 
 Defined cases: a null or empty text has no features, so it is as severe as the
 base rate says; copies get equal scores; without labelled toxic and clean
@@ -32,11 +37,15 @@ from kronika.sources.tables import read_table
 SAMPLE = 2000
 PREFIXES = (4, 5, 6, 7)
 MAX_FEATURES = 512
-# A feature is kept if it is in this many documents and its share of toxic
-# ones is beyond chance by this chi-square.
+# A feature is tried if it is in this many documents. It is kept if its share of
+# toxic ones is so large that chance would give less than one such feature among
+# all that are tried.
 MIN_DOCUMENTS = 4
-MIN_CHI_SQUARE = 15.0
 GRADES = 4
+# Words of half a passage.
+HALF_PASSAGE = 100
+# How often the weights are learned anew from the passages they find most severe.
+ROUNDS = 4
 
 
 def word_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -61,25 +70,39 @@ class SeverityModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def occurrences(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How often each known feature is in each row: (row, feature, count)."""
+    def occurrences(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """How often each known feature is in each passage: (passage, feature,
+        value), and where each row's passages start."""
         hashes, rows = word_features(texts)
+        sizes = np.bincount(rows, minlength=len(texts))
+        passages = np.maximum(-(-sizes // HALF_PASSAGE) - 1, 1)
+        first = np.concatenate([[0], np.cumsum(passages)])
+        if not len(self.features):
+            none = np.zeros(0, np.int64)
+            return none, none, np.zeros(0), first
         top = np.uint64(48)
         maybe = np.zeros(1 << 16, bool)
         maybe[self.features >> top] = True
         word, column = np.nonzero(maybe[hashes >> top])
         found = hashes[word, column]
         at = np.minimum(np.searchsorted(self.features, found), len(self.features) - 1)
-        known = self.features[at] == found if len(self.features) else np.zeros(len(found), bool)
-        pairs, counts = np.unique(rows[word[known]] * len(self.features) + at[known], return_counts=True)
-        return pairs // max(1, len(self.features)), pairs % max(1, len(self.features)), counts
+        known = self.features[at] == found
+        word, at = word[known], at[known]
+        row = rows[word]
+        half = (word - (np.cumsum(sizes) - sizes)[row]) // HALF_PASSAGE
+        # Half i of a text is the first part of passage i and the second of passage i - 1.
+        later, earlier = np.minimum(half, passages[row] - 1), np.maximum(half - 1, 0)
+        twice = np.flatnonzero(later != earlier)
+        passage = first[np.append(row, row[twice])] + np.append(later, earlier[twice])
+        pairs, counts = np.unique(passage * len(self.features) + np.append(at, at[twice]), return_counts=True)
+        return pairs // len(self.features), pairs % len(self.features), np.log1p(counts), first
 
     def exceed(self, texts: Texts) -> np.ndarray:
         """Per row the probabilities of a grade of at least 1, 2, ..."""
         if not len(self.features):
             return np.zeros((len(texts), GRADES - 1))
-        row, feature, count = self.occurrences(texts)
-        score = np.bincount(row, self.weights[feature] * np.log1p(count), len(texts))
+        passage, feature, value, first = self.occurrences(texts)
+        score = np.maximum.reduceat(np.bincount(passage, self.weights[feature] * value, first[-1]), first[:-1])
         return logistic(score[:, None] - self.thresholds)
 
 
@@ -128,7 +151,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
-def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SeverityModel:
+def telling_features(chosen: DataFrame) -> np.ndarray:
+    """Sorted hashes of the features that more of the toxic texts have than chance explains."""
+
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
             hashes, rows = word_features(texts)
@@ -138,14 +163,10 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Se
                 [batch.column("toxic"), pa.array([h[h != 0].tobytes() for h in own], pa.binary())], ["toxic", "features"]
             )
 
-    chosen = labelled_sample(docs, labels, sample)
-    # Copies would make the chance words of one text look telling.
-    rows = chosen.dropDuplicates(["text"]).mapInArrow(features, "toxic int, features binary").collect()
-    none = SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(GRADES - 1))
-    rows.sort(key=lambda r: (r.toxic, r.features))
+    rows = chosen.mapInArrow(features, "toxic int, features binary").collect()
     toxic = np.array([r.toxic for r in rows], bool)
     if toxic.all() or not toxic.any():
-        return none
+        return np.zeros(0, np.uint64)
     own = [np.frombuffer(r.features, np.uint64) for r in rows]
     row = np.repeat(np.arange(len(own), dtype=np.int32), [len(h) for h in own])
     own = np.concatenate(own)
@@ -157,20 +178,62 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Se
     everywhere = np.bincount(column, minlength=len(found))
     bad = np.bincount(column, toxic[row], len(found))
     rate = toxic.mean()
-    excess = bad - everywhere * rate
-    chi = np.where(excess > 0, excess**2 / (everywhere * rate * (1 - rate) * (1 - everywhere / (len(rows) + 1))), 0)
-    chi[everywhere < MIN_DOCUMENTS] = 0
-    kept = np.sort(np.argsort(-chi, kind="stable")[:MAX_FEATURES])
-    kept = kept[chi[kept] >= MIN_CHI_SQUARE]
+    tried = everywhere >= MIN_DOCUMENTS
+    # Chernoff's bound: chance gives so large a share with a probability of at most exp(-surprise).
+    share = bad / everywhere
+    with np.errstate(divide="ignore", invalid="ignore"):
+        surprise = everywhere * (np.nan_to_num(share * np.log(share / rate)) + np.nan_to_num((1 - share) * np.log((1 - share) / (1 - rate))))
+    surprise[~tried | (share <= rate)] = 0
+    kept = np.sort(np.argsort(-surprise, kind="stable")[:MAX_FEATURES])
+    return found[kept[surprise[kept] > np.log(max(2, tried.sum()))]]
+
+
+def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SeverityModel:
+    # Copies would make the chance words of one text look telling.
+    chosen = labelled_sample(docs, labels, sample).groupBy("text").agg(F.max("toxic").alias("toxic"))
+    kept = telling_features(chosen)
+    known = SeverityModel(kept, np.ones(len(kept)), np.zeros(GRADES - 1))
     if not len(kept):
-        return none
-    place = np.full(len(found), -1)
-    place[kept] = np.arange(len(kept))
-    inside = place[column] >= 0
-    x = np.zeros((len(rows), len(kept)), np.float32)
-    x[row[inside], place[column[inside]]] = np.log(2)
-    # Severity of toxic documents: thirds by their number of telling features.
-    many = (x[toxic] > 0).sum(axis=1)
+        return known
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_slices(batches):
+            passage, feature, value, first = known.occurrences(texts)
+            borders = np.searchsorted(passage, first)
+            found = np.stack([passage - np.repeat(first[:-1], np.diff(borders)), feature, value], axis=1).astype(np.float32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("toxic"),
+                    pa.array(np.diff(first)),
+                    pa.array([found[a:b].tobytes() for a, b in zip(borders, borders[1:])], pa.binary()),
+                ],
+                ["toxic", "passages", "features"],
+            )
+
+    rows = chosen.mapInArrow(passages, "toxic int, passages long, features binary").collect()
+    rows.sort(key=lambda r: (r.toxic, r.passages, r.features))
+    toxic = np.array([r.toxic for r in rows], bool)
+    first = np.concatenate([[0], np.cumsum([r.passages for r in rows])])
+    own = [np.frombuffer(r.features, np.float32).reshape(-1, 3) for r in rows]
+    passage, feature, value = np.concatenate(own).T
+    passage = np.repeat(first[:-1], [len(p) for p in own]) + passage.astype(np.int64)
+    feature = feature.astype(np.int64)
+
+    def most_severe(weights: np.ndarray) -> np.ndarray:
+        """The feature values of the most severe passage of each document."""
+        score = np.bincount(passage, weights[feature] * value, first[-1])
+        document = np.repeat(np.arange(len(rows)), np.diff(first))
+        worst = np.lexsort((-score, document))[first[:-1]]
+        place = np.full(first[-1], -1)
+        place[worst] = np.arange(len(rows))
+        inside = place[passage] >= 0
+        x = np.zeros((len(rows), len(kept)), np.float32)
+        x[place[passage[inside]], feature[inside]] = value[inside]
+        return x
+
+    x = most_severe(known.weights)
+    # Severity of toxic documents: thirds by how much of their passage is telling.
+    many = x[toxic].sum(axis=1)
     grade = np.zeros(len(rows), np.int64)
     grade[toxic] = 1 + np.argsort(np.argsort(many, kind="stable"), kind="stable") * (GRADES - 1) // toxic.sum()
     if grade.max() < GRADES - 1:
@@ -179,8 +242,10 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Se
     # Toxic and clean documents weigh as much as they do among all labels.
     common = labels.where("toxic IS NOT NULL").agg(F.avg(F.col("toxic").cast("double"))).first()[0]
     share = np.where(toxic, common / toxic.sum(), (1 - common) / (~toxic).sum())
-    weights, thresholds = fit_cumulative_link(x, grade, share)
-    return SeverityModel(found[kept], weights, np.append(thresholds, np.full(GRADES - 1 - len(thresholds), np.inf)))
+    for _ in range(ROUNDS):
+        weights, thresholds = fit_cumulative_link(x, grade, share)
+        x = most_severe(weights)
+    return SeverityModel(kept, weights, np.append(thresholds, np.full(GRADES - 1 - len(thresholds), np.inf)))
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given, settings
@@ -26,6 +27,7 @@ from kronika.llm import (
     tokens,
     toxicity,
 )
+from kronika.llm.arrays import text_slices
 
 SCHEMA = "doc_id long, text string, source string, size string, key1 string, row string"
 
@@ -249,6 +251,22 @@ def test_quality_and_toxicity_on_unseen_documents(spark, empty):
     assert quality.score_quality(empty, quality.fit_neighbours(table, labels)).count() == 0
 
 
+def test_a_text_is_as_severe_as_its_worst_passage():
+    def texts(*rows):
+        (_, found), = text_slices([pa.RecordBatch.from_arrays([pa.array(rows)], ["text"])])
+        return found
+
+    # Made-up words that say little alone and much together.
+    hints = ["mola", "pira", "tuso", "neke"]
+    features = np.sort(toxicity.word_features(texts(" ".join(hints)))[0][:, 0])
+    model = toxicity.SeverityModel(features, np.full(4, 2.0), np.array([4.0, 8.0, 9.0]))
+    filler = " a" * 1000 + " "
+    together, apart = " ".join(hints), filler.join(hints)
+    above = model.exceed(texts(together, apart, filler + together, together + " " + filler, filler + together + " " + filler, "", "a"))
+    assert (above[:, 0] > 0.5).tolist() == [True, False, True, True, True, False, False]
+    assert np.ptp(above[[0, 2, 3, 4]], axis=0).max() < 1e-12
+
+
 def test_transcripts_to_turns(spark):
     # Made-up chats.
     def chat(i, marks):
