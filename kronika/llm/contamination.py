@@ -12,8 +12,9 @@ of a document are put together.
 
 Defined cases: words are runs of ASCII letters, digits and characters beyond
 ASCII, in lower case for A-Z; an item of fewer than ``run`` words matches as a
-whole; items and documents that are null or have no words match nothing; items
-of equal text are all reported; rows of equal ids stay separate rows; an empty
+whole; items and documents whose text is null or has no words match nothing; an
+item without an id is searched like any other, but not listed or counted by id;
+items of equal text are all reported; rows of equal ids stay separate rows; an empty
 benchmark or document table is fine; further columns are ignored.
 """
 
@@ -84,10 +85,10 @@ class Benchmark:
     starts: np.ndarray
     lengths: np.ndarray
     items: np.ndarray
-    item_ids: list[str]
+    item_ids: list[str | None]
 
 
-def benchmark_block(rows: list[tuple[str, str]], run: int) -> Benchmark:
+def benchmark_block(rows: list[tuple[str | None, str]], run: int) -> Benchmark:
     batch = pa.RecordBatch.from_arrays([pa.array([text for _, text in rows], pa.string())], ["text"])
     (_, texts), = text_slices([batch], max_bytes=1 << 40)
     codes, first = word_codes(texts)
@@ -95,12 +96,12 @@ def benchmark_block(rows: list[tuple[str, str]], run: int) -> Benchmark:
     windows = np.where(sizes > 0, np.maximum(sizes - run + 1, 1), 0)
     items = np.repeat(np.arange(len(rows)), windows)
     starts = first[items] + np.arange(len(items)) - (np.cumsum(windows) - windows)[items]
-    return Benchmark(codes, starts, np.minimum(sizes, run)[items], items, [str(i) for i, _ in rows])
+    return Benchmark(codes, starts, np.minimum(sizes, run)[items], items, [None if i is None else str(i) for i, _ in rows])
 
 
 def benchmark_blocks(benchmark: DataFrame, run: int) -> Iterator[Benchmark]:
     rows, held = [], 0
-    for row in benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").toLocalIterator():
+    for row in benchmark.select("item_id", "text").where("text IS NOT NULL").toLocalIterator():
         rows.append((row.item_id, row.text))
         held += len(row.text)
         if held > BLOCK_BYTES:
@@ -225,7 +226,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and of which items."""
     found = find_matches(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
-    items = F.array_sort(F.array_distinct("matches.item"))
+    items = F.array_sort(F.array_compact(F.array_distinct("matches.item")))
     longest = F.array_max(F.transform("matches", lambda m: F.struct((m["until"] - m["start"]).alias("words"), m["start"].alias("at"))))
     return (
         found.withColumns({"n_hit": covered(F.col("matches")), "items": items, "longest": longest})

@@ -110,6 +110,16 @@ def test_benchmark_matches(spark, docs, empty, monkeypatch):
     assert contamination.find_matches(empty, benchmark).count() == 0
 
 
+def test_benchmark_items_without_id_are_searched(spark, docs):
+    passage = made_texts()[11]
+    benchmark = spark.createDataFrame([(None, passage), (2, passage)], "item_id long, text string")
+    holding = sum(passage in (text or "") for _, text in pairs(docs))
+    unnamed = benchmark.where("item_id IS NULL")
+    found = [r.matches for r in contamination.find_matches(docs, unnamed).collect() if r.matches]
+    assert len(found) >= holding > 0 and {m.item for matches in found for m in matches} == {None}
+    assert contamination.drop_contaminated(docs, unnamed).count() == docs.count() - len(found)
+
+
 def test_fingerprint_bits():
     for text in (b"", b"One two", b"a b c d", b"a b c d e F g h h h h h h"):
         words = text.lower().split()
