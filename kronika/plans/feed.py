@@ -64,3 +64,13 @@ ORDER_ANOMALIES_SQL = "WITH " + PARSED_FEED_CTE + """
 , lagged AS (SELECT "partition", "offset", title, date,
     lag(date) OVER (ORDER BY received_at, "partition", "offset") AS prev_date FROM parsed)
 SELECT "partition", "offset", title, date, prev_date FROM lagged WHERE date > prev_date"""
+CURRENT_ARTICLES_SQL = "WITH " + PARSED_FEED_CTE + """
+, ordered AS (SELECT *, lower(title) AS article, row_number() OVER (ORDER BY received_at, "partition", "offset") AS place
+              FROM parsed WHERE title IS NOT NULL)
+SELECT article AS title,
+  arg_max(struct_pack(v := content), place).v AS content, arg_max(struct_pack(v := comments), place).v AS comments,
+  arg_max(struct_pack(v := date), place).v AS date,
+  min(received_at) AS first_seen, max(received_at) AS last_seen, count(*)::BIGINT AS versions,
+  (arg_max(comments, place) FILTER (WHERE comments IS NOT NULL)
+    - arg_min(comments, place) FILTER (WHERE comments IS NOT NULL))::BIGINT AS comments_gained
+FROM ordered GROUP BY article"""

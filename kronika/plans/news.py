@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kronika.operators import articles as A
 from kronika.operators import cleaning as C
+from kronika.operators import keywords as K
 from kronika.operators import text as X
 from kronika.sources import files
 from kronika.sources.tables import finish_version, latest_version, read_table, run_folder
@@ -221,6 +222,16 @@ def tag_share_with_others(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.tag_share_from_counts(counts.checkpoint(eager=True))
 
 
+def article_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words and the number of articles come from one stored copy of the
+    clean texts, so the lines are parsed once."""
+    return K.article_keywords(clean_articles(spark, tables_dir).select("seq", "content").checkpoint(eager=True))
+
+
+def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.trending_words(clean_articles(spark, tables_dir).select("seq", "time", "content").checkpoint(eager=True))
+
+
 # ------------------------------------------------------ raw-line word counts
 
 
@@ -435,6 +446,26 @@ TOP_ARTICLES_BY_MENTIONS_SQL = _with_articles("""
 ranked AS (SELECT title, mentions, CAST(row_number() OVER (ORDER BY mentions DESC, title) AS INTEGER) AS rank
            FROM counted WHERE mentions > 0)
 SELECT title, mentions, rank FROM ranked WHERE rank BETWEEN 2 AND 4""")
+ARTICLE_KEYWORDS_SQL = _with_articles(f"""
+, words AS (SELECT seq, unnest(regexp_extract_all(lower(content), '{_WORD}')) AS word FROM clean),
+counts AS (SELECT seq, word, count(*) AS n, count(*) OVER (PARTITION BY word) AS d FROM words WHERE length(word) >= 6 GROUP BY seq, word),
+scored AS (SELECT seq, word, n, n * ln((SELECT count(*) FROM clean)::DOUBLE / d) AS score FROM counts),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY seq ORDER BY round(score, 9) DESC, word) AS INTEGER) AS rank FROM scored WHERE score > 0)
+SELECT seq, rank, word, n, score FROM ranked WHERE rank <= 5""")
+TRENDING_WORDS_SQL = _with_articles(f"""
+, dated AS (SELECT year(time) * 12 + month(time) AS m, strftime(time, '%Y-%m') AS month,
+                   list_distinct(regexp_extract_all(lower(content), '{_WORD}')) AS words FROM clean),
+totals AS (SELECT m, any_value(month) AS month, count(*) AS n FROM dated GROUP BY m),
+counts AS (SELECT m, word, count(*) AS n FROM (SELECT m, unnest(words) AS word FROM dated) WHERE length(word) >= 6 GROUP BY ALL),
+shares AS (
+  SELECT t.month, c.word, c.n AS articles, c.n::DOUBLE / t.n AS share,
+    coalesce((SELECT sum(e.n) FROM counts e WHERE e.word = c.word AND e.m BETWEEN c.m - 12 AND c.m - 1), 0)::DOUBLE
+      / (SELECT sum(e.n) FROM totals e WHERE e.m BETWEEN c.m - 12 AND c.m - 1) AS earlier_share
+  FROM counts c JOIN totals t ON t.m = c.m),
+ranked AS (SELECT *, share - earlier_share AS rise,
+             CAST(row_number() OVER (PARTITION BY month ORDER BY round(share - earlier_share, 9) DESC, word) AS INTEGER) AS rank
+           FROM shares WHERE share - earlier_share > 0)
+SELECT month, rank, word, articles, share, earlier_share, rise FROM ranked WHERE rank <= 10""")
 CORPUS_SUMMARY_SQL = _with_articles(f"""
 , per AS (SELECT count(*)::BIGINT AS articles,
     coalesce(sum(len(regexp_extract_all(content, '{_WS}'))), 0)::BIGINT AS total_words,
