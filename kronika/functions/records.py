@@ -8,7 +8,7 @@ becomes a null variant, never an error.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The shape of a date and time with whole seconds; its calendar check follows.
@@ -26,10 +26,12 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_variant(line: Column | str) -> Column:
-    """The JSON text as a VARIANT; null for bad or empty JSON.
+    """The JSON text as a VARIANT; null for bad or empty JSON. Of a repeated key
+    the last value counts; Spark has a session setting for that, which is turned on.
 
     The parser stops after the first value. Put into an array with a mark
     behind it, text after the value shows: it breaks the array or moves the mark."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     pair = F.try_parse_json(F.concat(F.lit("["), _col(line), F.lit(f',"{END_MARK}"]')))
     whole = (F.try_variant_get(pair, "$[1]", "string") == END_MARK) & F.try_variant_get(pair, "$[2]", "variant").isNull()
     return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))

@@ -30,6 +30,23 @@ DEFAULT_MAX_DISC = 13000
 # ---------------------------------------------------------------- preparation
 
 
+def text_measures(pattern: str = "covid-19") -> dict[str, Column]:
+    """Numbers that the reports need of an article's text. A table that has them
+    as columns is not asked for its texts."""
+    pieces = T.space_tokens("content")
+    return {
+        "words": T.whitespace_token_count("content"),
+        "word_chars": T.whitespace_token_chars("content"),
+        "pieces": F.size(pieces),
+        "piece_lengths": F.transform(pieces, lambda p: F.length(p)),
+        "mentions": T.literal_count("content", pattern),
+    }
+
+
+def _measure(articles: DataFrame, name: str, **options: str) -> Column:
+    return F.col(name) if name in articles.columns else text_measures(**options)[name]
+
+
 def filter_comment_outliers(articles: DataFrame, max_disc: int = DEFAULT_MAX_DISC) -> DataFrame:
     """Keep articles with at most ``max_disc`` comments; all columns unchanged."""
     return articles.where(F.col("disc") <= max_disc)
@@ -42,15 +59,15 @@ def enrich_articles(
 ) -> DataFrame:
     """Adds year, date, ISO weekday, word count (pieces between single
     spaces, empty ones kept), the pieces' lengths and the two topic flags."""
-    pieces = T.space_tokens("content")
+    pieces = _measure(capped, "pieces")
     return capped.select(
         "seq", "title", "time", "content", "images", "disc", "tags",
         F.year("time").alias("year"),
         F.to_date("time").alias("date"),
         R.iso_weekday("time").alias("weekday"),
-        F.size(pieces).alias("length"),
-        F.size(pieces).alias("word_count"),
-        F.transform(pieces, lambda p: F.length(p)).alias("word_lengths"),
+        pieces.alias("length"),
+        pieces.alias("word_count"),
+        _measure(capped, "piece_lengths").alias("word_lengths"),
         T.any_substring("title", covid_keywords).alias("covid_count"),
         T.any_substring("title", vaccine_keywords).alias("vaccine_count"),
     )
@@ -221,7 +238,7 @@ def tag_share_from_counts(counts: DataFrame, k: int = 5, others_label: str = "Ot
 
 def total_words(articles: DataFrame) -> DataFrame:
     return articles.agg(
-        F.coalesce(F.sum(T.whitespace_token_count("content")), F.lit(0)).cast("bigint").alias("n")
+        F.coalesce(F.sum(_measure(articles, "words")), F.lit(0)).cast("bigint").alias("n")
     )
 
 
@@ -230,14 +247,14 @@ def average_word_length(articles: DataFrame) -> DataFrame:
     words."""
     return articles.agg(
         F.try_divide(
-            F.sum(T.whitespace_token_chars("content")).cast("double"),
-            F.sum(T.whitespace_token_count("content")).cast("double"),
+            F.sum(_measure(articles, "word_chars")).cast("double"),
+            F.sum(_measure(articles, "words")).cast("double"),
         ).alias("avg_length")
     )
 
 
 def longest_shortest_article(articles: DataFrame) -> DataFrame:
-    words = T.whitespace_token_count("content").cast("bigint")
+    words = _measure(articles, "words").cast("bigint")
     counted = articles.select("seq", "title", words.alias("w"))
     return counted.agg(
         F.min_by("title", F.struct((-F.col("w")).alias("k"), "seq")).alias("longest_title"),
@@ -275,9 +292,10 @@ def top_articles_by_mentions(
     articles: DataFrame, pattern: str = "covid-19", k: int = 3, skip_top: int = 1
 ) -> DataFrame:
     """Articles with the most non-overlapping occurrences of a literal in
-    their content; articles without one are left out."""
+    their content; articles without one are left out. A column ``mentions`` with
+    these counts is used where there is one."""
     counted = articles.select(
-        "title", T.literal_count("content", pattern).cast("bigint").alias("mentions")
+        "title", _measure(articles, "mentions", pattern=pattern).cast("bigint").alias("mentions")
     ).where(F.col("mentions") > 0)
     return ranked_cut(counted, [F.desc("mentions"), F.asc("title")], k, skip_top).select(
         "title", "mentions", "rank"
@@ -341,8 +359,8 @@ def corpus_summary(articles: DataFrame) -> DataFrame:
     per_tag = articles.select(
         F.year("time").alias("year"),
         "disc",
-        T.whitespace_token_count("content").alias("words"),
-        T.whitespace_token_chars("content").alias("chars"),
+        _measure(articles, "words").alias("words"),
+        _measure(articles, "word_chars").alias("chars"),
         F.posexplode_outer("tags").alias("pos", "tag"),
     )
     first = F.coalesce(F.col("pos"), F.lit(0)) == 0

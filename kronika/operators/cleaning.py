@@ -13,7 +13,7 @@ map task. The lines are parsed once; the whole row travels in the aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kronika.functions import records as R
@@ -102,11 +102,15 @@ def dedup_articles_keep_first(normalized: DataFrame, key: str = "title") -> Data
     return first_per_key(normalized, key)
 
 
-def clean_article_records(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def clean_article_records(
+    records: DataFrame, carry: tuple[str, ...] = (), measures: dict[str, Column] | None = None
+) -> DataFrame:
     """Raw lines to clean articles: validate, normalize, then keep the first
-    record of each lower-cased title. Invalid rows never displace valid ones."""
-    cleaned = dedup_articles_keep_first(normalize_articles(records, carry))
-    return cleaned.select("seq", *carry, *CLEAN_COLUMNS[1:])
+    record of each lower-cased title. Invalid rows never displace valid ones.
+    ``measures`` are further columns, taken from the normalized records before
+    deduplication: a report that needs only them shuffles no texts."""
+    cleaned = dedup_articles_keep_first(normalize_articles(records, carry).withColumns(measures or {}))
+    return cleaned.select("seq", *carry, *CLEAN_COLUMNS[1:], *(measures or {}))
 
 
 def duplicate_title_report(records: DataFrame) -> DataFrame:

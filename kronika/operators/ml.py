@@ -117,7 +117,11 @@ def flight_feature_stages(cols: list[str] = FLIGHT_CATEGORIES) -> list:
 
 
 def assemble_features(prepared: DataFrame) -> DataFrame:
-    """One feature vector per prepared flight, as ``array<double>``."""
+    """One feature vector per prepared flight, as ``array<double>``; none without
+    flights, from which no category could be learned."""
+    if prepared.isEmpty():
+        columns = ["unique_carrier", "origin", "dest", "crs_dep_time", FLIGHT_LABEL]
+        return prepared.select(*columns, F.array().cast("array<double>").alias("features"))
     model = Pipeline(stages=flight_feature_stages()).fit(prepared)
     return model.transform(prepared).select(
         "unique_carrier", "origin", "dest", "crs_dep_time", FLIGHT_LABEL,

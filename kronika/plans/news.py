@@ -38,8 +38,14 @@ def clean_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.clean_article_records(article_lines(spark, tables_dir))
 
 
+def measured_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean articles with the measures of their texts, for reports that need no
+    more of them."""
+    return C.clean_article_records(article_lines(spark, tables_dir), measures=A.text_measures())
+
+
 def enriched_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.enrich_articles(A.filter_comment_outliers(clean_articles(spark, tables_dir)))
+    return A.enrich_articles(A.filter_comment_outliers(measured_articles(spark, tables_dir)))
 
 
 # -------------------------------------------------------------- cleaning job
@@ -102,7 +108,8 @@ def enrich_articles(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Enriched articles, exported as UTF-8 JSON lines for the document store
     into a new version folder below ``out_dir``."""
     out = run_folder(spark, "enriched_articles", parent=out_dir)
-    files.sink_jsonl(enriched_articles(spark, tables_dir), out)
+    # The texts are exported, so they are shuffled anyway and measured afterwards.
+    files.sink_jsonl(A.enrich_articles(filter_comment_outliers(spark, tables_dir)), out)
     return files.scan_jsonl(spark, out, ENRICHED_SCHEMA)
 
 
@@ -161,15 +168,15 @@ def quietest_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def total_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.total_words(clean_articles(spark, tables_dir))
+    return A.total_words(measured_articles(spark, tables_dir))
 
 
 def average_word_length(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.average_word_length(clean_articles(spark, tables_dir))
+    return A.average_word_length(measured_articles(spark, tables_dir))
 
 
 def longest_shortest_article(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.longest_shortest_article(clean_articles(spark, tables_dir))
+    return A.longest_shortest_article(measured_articles(spark, tables_dir))
 
 
 def top_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,11 +192,11 @@ def top_content_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_articles_by_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.top_articles_by_mentions(clean_articles(spark, tables_dir))
+    return A.top_articles_by_mentions(measured_articles(spark, tables_dir))
 
 
 def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.corpus_summary(clean_articles(spark, tables_dir))
+    return A.corpus_summary(measured_articles(spark, tables_dir))
 
 
 # -------------------------------------------------------- dashboard series

@@ -46,12 +46,13 @@ def _written(spark: SparkSession, table: str) -> str | None:
     return os.path.join(table, entry.attempt) if entry else None
 
 
-def _write(rows: DataFrame, table: str) -> None:
+def _write(rows: DataFrame, table: str, csv: dict | None = None) -> None:
     spark = rows.sparkSession
     if _written(spark, table):
         return
     attempt = uuid.uuid4().hex
-    rows.write.parquet(os.path.join(table, attempt))
+    writer = rows.write.format("parquet") if csv is None else rows.write.format("csv").options(**csv)
+    writer.save(os.path.join(table, attempt))
     entry = spark.range(1).select(F.lit(attempt).alias("attempt")).coalesce(1)
     entry.write.mode("append").parquet(os.path.join(table, "complete"))
 
@@ -66,6 +67,25 @@ def add_batch(rows: DataFrame, path: str, batch_id: int, fold: Fold = lambda row
         _write(fold(rows.sparkSession.read.schema(rows.schema).parquet(*parts)), _table(path, level, number))
 
 
+def add_files(rows: DataFrame, path: str, batch_id: int, csv: dict) -> None:
+    """Add the rows of a micro-batch as delimited files for others to read. They
+    stay as they are."""
+    _write(rows, _table(path, 0, batch_id), csv)
+
+
+def add_newest(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add a micro-batch that is the whole result by itself."""
+    _write(rows, _table(path, 0, batch_id))
+
+
+def read_newest(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What ``add_newest`` added last."""
+    batches = count_batches(spark, path)
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(_written(spark, _table(path, 0, batches - 1)))
+
+
 def count_batches(spark: SparkSession, path: str) -> int:
     """Complete batches so far, found with a few looks whatever their number."""
     missing = lambda i: _written(spark, _table(path, 0, i)) is None

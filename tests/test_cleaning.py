@@ -90,3 +90,9 @@ def test_text_around_a_value_makes_a_line_invalid(spark):
     lines = [good, " " + good + " ", good + " x", good + good, good + "}", good + ',"end of line"', good.replace("00Z", "00Z\\n")]
     rows = C.validate_article_records(spark.createDataFrame(list(enumerate(lines)), "seq long, line string")).collect()
     assert [r.valid for r in sorted(rows)] == [True, True, False, False, False, False, False]
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    line = '{"x": 1, "x": 2, "title": 5, "title": "T", "time": "2021-01-01T00:00:00Z", "content": "c", "images": 0, "disc": 0, "tags": []}'
+    frame = spark.createDataFrame([(1, line)], "seq long, line string")
+    assert [(r.seq, r.title) for r in C.clean_article_records(frame).collect()] == [(1, "t")]

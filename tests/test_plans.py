@@ -76,6 +76,15 @@ def test_each_table_is_scanned_once(spark):
 
 
 def test_reports_do_not_shuffle_article_texts(spark):
-    for job in (news.article_count, news.articles_per_year, news.top_tags):
-        shuffled = re.findall(r"Exchange\n(?:Input \[\d+\]: .*)", plan_of(job(spark, data_dir(SF))))
-        assert shuffled and not any("content" in part for part in shuffled)
+    jobs = (
+        news.article_count, news.articles_per_year, news.top_tags, news.total_words, news.average_word_length, news.longest_shortest_article,
+        news.article_length_histogram, news.word_length_histogram, news.top_articles_by_mentions, news.length_vs_comments, news.corpus_summary,
+    )
+
+    def kept(job):
+        return set(re.findall(r"partial_min_by\((\w+)#", plan_of(job(spark, data_dir(SF)))))
+
+    for job in jobs:
+        assert "content" not in kept(job), job.__name__
+    # This one needs the words themselves.
+    assert "content" in kept(news.top_content_words)
