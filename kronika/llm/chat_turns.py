@@ -27,20 +27,21 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROLES = ("system", "user", "assistant")
 # States: role r opens a turn (2 * r), or goes on with it (2 * r + 1).
 STATES = 2 * len(ROLES)
 MARKER = re.compile(r"\s*(?:([^\s:<\[|][^:<\[|]{0,30}):|[<\[]\|?([^\]|>]{1,30})\|?[>\]]:?)(?:\s+|$)")
-MAX_MARKERS = 500
+# Line beginnings seen in less than this share of lines are no speakers by themselves.
+RARE = 1e-4
 PREVIOUS_WEIGHT = 0.5
 
 
 def marker_of(line: str) -> tuple[str, int]:
-    """The speaker marker a line starts with, in lower case, and its length;
-    an empty one if there is none."""
+    """What may be the speaker marker of a line, in lower case, and its length; an
+    empty one if there is none."""
     found = MARKER.match(line)
     return ((found[1] or found[2]).strip().lower(), found.end()) if found else ("", 0)
 
@@ -88,7 +89,8 @@ class SpeakerModel:
         for line, state in zip(lines, self.states(lines)):
             if state % 2 == 0 or not turns:
                 marker, end = marker_of(line)
-                known = marker and ("marker", marker) in self.seen
+                # Brackets mark a speaker even if nobody of that name was seen before.
+                known = marker and (("marker", marker) in self.seen or line.lstrip()[0] in "<[")
                 turns.append((ROLES[state // 2], [line[end:] if known else line]))
             else:
                 turns[-1][1].append(line)
@@ -115,10 +117,11 @@ def fit_speakers(labelled: DataFrame) -> SpeakerModel:
 
     counts = labelled.select("lines", "states").mapInArrow(count, "name string, value string, state int, n long")
     table = counts.groupBy("name", "value").pivot("state", list(range(STATES))).sum("n").na.fill(0)
-    # Rare markers are left to the entry for unseen ones.
-    rows = table.withColumn("n", sum(F.col(str(s)) for s in range(STATES))).orderBy(F.desc("n"), "name", "value").limit(
-        MAX_MARKERS + 200
-    )
+    n = sum(F.col(str(s)) for s in range(STATES))
+    # Every line has one marker, so that at most 1 / RARE of them are left; the entry
+    # for unseen ones serves the others. The other features have few values.
+    lines = F.sum(F.when(F.col("name") == "marker", n)).over(Window.partitionBy())
+    rows = table.withColumn("lines", lines).where((F.col("name") != "marker") | (n >= F.col("lines") * RARE))
     found = {(r.name, r.value): np.array([r[str(s)] for s in range(STATES)], float) for r in rows.collect()}
     tables = {name: {v: n for (m, v), n in found.items() if m == name} for name in ("step", "marker", "length", "question", "first")}
     step = np.stack([tables["step"].get(str(s), np.zeros(STATES)) for s in range(-1, STATES)]) + PREVIOUS_WEIGHT

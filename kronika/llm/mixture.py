@@ -32,8 +32,8 @@ SLOTS = 4096
 
 def word_count(text: str) -> Column:
     """Words of a text column; splitting is several times as fast as matching words."""
-    words = F.array_remove(F.split(text, WHITE_SPACE), "")
-    return F.coalesce(F.size(words), F.lit(0)).cast("long")
+    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")
+    return F.size(words).cast("long")
 
 
 def fill_to_caps(sources: DataFrame, total: Column) -> DataFrame:

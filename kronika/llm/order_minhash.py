@@ -1,7 +1,9 @@
 """Document fingerprints that notice edits: order min-hash.
 
 The elements of a text are its pairs of neighbouring words (with marks for its
-start and end), numbered by occurrence so that repeats count. Each of
+start and end), numbered by occurrence so that repeats count. A run of more than
+``LONG`` bytes without white space, as in languages that write none, counts as one
+word per character. Each of
 ``SKETCHES`` hash functions picks the ``2`` elements with the least values; the
 picked ones are put in text order and hashed as a tuple. Two texts agree in an
 entry only if they share the elements in the same order, so the share of equal
@@ -25,21 +27,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kronika.llm.arrays import NOT_SPACE, find_words, hash_spans, mix64, text_slices
+from kronika.llm.arrays import NOT_SPACE, Texts, Words, find_words, hash_spans, mix64, text_slices
 from kronika.sources.tables import read_table
 
 SKETCHES = 64
 CHUNK_CHARS = 2_000_000
+# Bytes of a word beyond which its characters count singly.
+LONG = 40
+# Bytes of text in one stretch of documents.
+STRETCH = 32 << 20
 _FACTORS = mix64(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 _PLACE = np.uint64(0xFFFFFFFF)
 _EDGE = np.uint64(0x5851F42D4C957F2D)
 _MOST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-def word_pairs(texts) -> tuple[np.ndarray, np.ndarray]:
+def find_units(texts: Texts) -> Words:
+    """The words of all texts, long ones as single characters."""
+    words = find_words(texts, NOT_SPACE)
+    sizes = words.ends - words.starts
+    long = np.flatnonzero(sizes > LONG)
+    if not len(long):
+        return words
+    inside = np.repeat(words.starts[long] - np.cumsum(sizes[long]) + sizes[long], sizes[long]) + np.arange(sizes[long].sum())
+    # All bytes of a character but the first are 0x80 to 0xBF.
+    inside = inside[(texts.data[inside] & 0xC0) != 0x80]
+    starts = np.union1d(words.starts, inside)
+    word = np.searchsorted(words.starts, starts, "right") - 1
+    ends = np.minimum(np.append(starts[1:], words.ends[-1]), words.ends[word])
+    return Words(starts, ends, np.searchsorted(starts, texts.offsets))
+
+
+def word_pairs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the occurrence-numbered word pairs of all texts, and where
     each text's pairs start."""
-    words = find_words(texts, NOT_SPACE)
+    words = find_units(texts)
     sizes = np.diff(words.first)
     sizes = np.where(sizes > 0, sizes + 1, 0)
     first = np.concatenate([[0], np.cumsum(sizes)])
@@ -98,8 +120,9 @@ def in_turn(docs: DataFrame) -> DataFrame:
     the first document of the next one, so that each document is followed by
     its neighbour; the last stretch ends with the very first document."""
     spark = docs.sparkSession
-    stretches = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    stretches = max(spark.sparkContext.defaultParallelism, -(-size // STRETCH))
     shares = [i / stretches for i in range(1, stretches)] or [0.5]
     borders = np.unique(np.array(texts.agg(F.percentile_approx("doc_id", shares)).first()[0] or [], float))
 

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -46,6 +47,12 @@ def id_width(definition: str, end_id: int) -> str:
     return "<u2" if max([end_id, *added, *spec["model"]["vocab"].values()]) < 1 << 16 else "<u4"
 
 
+def shared_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and the path in it. Spark's names for S3 are
+    s3a and s3n."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
 def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int) -> None:
     """Encode the texts, append ``end_id`` to each document and write the
     files of the folder, which must be one that all executors share."""
@@ -54,7 +61,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = shared_store(folder)
         store.create_dir(root, recursive=True)
         name = f"part-{part:06d}-{uuid.uuid4().hex}"
         written, row = 0, 0
@@ -108,7 +115,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     id_type = index.schema["doc_id"].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = shared_store(folder)
         name, ids, offsets = None, None, None
         for batch in batches:
             starts, lengths, sums = [], [], []

@@ -12,7 +12,8 @@ of how often a feature is in the passage.
 
 The features and weights are learned from a bounded sample of labelled
 documents. Labels that only say toxic or not are spread over grades, in three
-equal parts, by the feature values of a toxic document's most telling passage.
+equal parts, by the feature values of a toxic document's most telling passage. Such
+grades have no truth outside the model; severities then only order the documents.
 
 Defined cases: a null or empty text has no features, so it is as severe as the
 base rate says; copies get equal scores; without labelled toxic and clean
@@ -36,7 +37,6 @@ from kronika.sources.tables import read_table
 # Labelled documents of each kind that the model is fitted on, at most.
 SAMPLE = 2000
 PREFIXES = (4, 5, 6, 7)
-MAX_FEATURES = 512
 # A feature is tried if it is in this many documents. It is kept if its share of
 # toxic ones is so large that chance would give less than one such feature among
 # all that are tried.
@@ -152,40 +152,32 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 
 def telling_features(chosen: DataFrame) -> np.ndarray:
-    """Sorted hashes of the features that more of the toxic texts have than chance explains."""
+    """Sorted hashes of all features that more of the toxic texts have than chance
+    explains. They are counted by Spark; only the telling ones are collected."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
             hashes, rows = word_features(texts)
             borders = np.searchsorted(rows, np.arange(len(texts) + 1))
             own = [np.unique(hashes[a:b]) for a, b in zip(borders, borders[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic"), pa.array([h[h != 0].tobytes() for h in own], pa.binary())], ["toxic", "features"]
-            )
+            own = [h[h != 0] for h in own]
+            toxic = np.repeat(batch.column("toxic").to_numpy(), [len(h) for h in own])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own).view(np.int64)), pa.array(toxic)], ["feature", "toxic"])
 
-    rows = chosen.mapInArrow(features, "toxic int, features binary").collect()
-    toxic = np.array([r.toxic for r in rows], bool)
-    if toxic.all() or not toxic.any():
+    texts, toxic = chosen.agg(F.count("*"), F.sum("toxic")).first()
+    if not toxic or toxic == texts:
         return np.zeros(0, np.uint64)
-    own = [np.frombuffer(r.features, np.uint64) for r in rows]
-    row = np.repeat(np.arange(len(own), dtype=np.int32), [len(h) for h in own])
-    own = np.concatenate(own)
-    # Most features are in one document; a rough count leaves them out early.
-    rough = (own >> np.uint64(42)).astype(np.int32)
-    common = np.bincount(rough)[rough] >= MIN_DOCUMENTS
-    found, column = np.unique(own[common], return_inverse=True)
-    row = row[common]
-    everywhere = np.bincount(column, minlength=len(found))
-    bad = np.bincount(column, toxic[row], len(found))
-    rate = toxic.mean()
-    tried = everywhere >= MIN_DOCUMENTS
+    rate = toxic / texts
+    counts = chosen.mapInArrow(features, "feature long, toxic int").groupBy("feature").agg(
+        F.count("*").alias("documents"), F.avg("toxic").alias("share")
+    )
+    tried = counts.where(F.col("documents") >= MIN_DOCUMENTS).checkpoint(eager=True)
     # Chernoff's bound: chance gives so large a share with a probability of at most exp(-surprise).
-    share = bad / everywhere
-    with np.errstate(divide="ignore", invalid="ignore"):
-        surprise = everywhere * (np.nan_to_num(share * np.log(share / rate)) + np.nan_to_num((1 - share) * np.log((1 - share) / (1 - rate))))
-    surprise[~tried | (share <= rate)] = 0
-    kept = np.sort(np.argsort(-surprise, kind="stable")[:MAX_FEATURES])
-    return found[kept[surprise[kept] > np.log(max(2, tried.sum()))]]
+    share = F.col("share")
+    clean = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - rate))).otherwise(0.0)
+    surprise = F.col("documents") * (share * F.log(share / rate) + clean)
+    found = tried.where((share > rate) & (surprise > float(np.log(max(2, tried.count()))))).select("feature").collect()
+    return np.sort(np.array([r.feature for r in found], np.int64).view(np.uint64))
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SeverityModel:
