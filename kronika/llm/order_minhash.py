@@ -142,7 +142,7 @@ def in_turn(docs: DataFrame) -> DataFrame:
     )
     return (
         placed.withColumn("guest", F.lit(False)).unionByName(as_guest)
-        .repartition("stretch")
+        .repartition(stretches, "stretch")
         .sortWithinPartitions("stretch", "guest", F.col("doc_id").desc_nulls_last(), "tie")
     )
 
