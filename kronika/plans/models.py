@@ -7,13 +7,15 @@ retried task see exactly the same rows on each side.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kronika.operators import forecasts as FC
 from kronika.operators import ml as M
 from kronika.operators.io import union_csv_files
 from kronika.sources import files
-from kronika.sources.tables import read_table
+from kronika.sources.tables import read_table, run_folder
 
 
 def _flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,6 +85,21 @@ def tune_logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def forecast_flight_delays(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn delays from all years but the latest and forecast every flight of the
+    latest one. The model is saved as a new ``model-*`` folder below ``out_dir``, and
+    the forecast is made with it as read back. Without earlier flights to learn from
+    there is no forecast."""
+    flights = _flights(spark, tables_dir)
+    latest = flights.agg(F.max("year")).first()[0]
+    past = M.prepare_flight_labels(flights.where(F.col("year") < latest))
+    if past.isEmpty():
+        return flights.limit(0).select(*M.FLIGHT_PREDICTORS, "arr_delay", F.lit(None).cast("double").alias("probability"))
+    folder = run_folder(spark, "model", parent=out_dir or run_folder(spark, "delay_forecasts"))
+    FC.fit_forecaster(past).save(folder)
+    return FC.forecast_delays(PipelineModel.load(folder), flights.where(F.col("year") == latest))
+
+
 def flight_job(spark: SparkSession, csv_paths: list[str]) -> DataFrame:
     """The whole flight job: yearly CSV files (header, inferred types, NA as
     null) merged by position, prepared, split once and scored by both

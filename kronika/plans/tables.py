@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kronika.operators import connections as CN
 from kronika.operators import films as FM
 from kronika.operators import graph as G
 from kronika.operators import reports as RP
@@ -88,6 +89,11 @@ def flight_punctuality_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return RP.flight_punctuality(read_table(spark, tables_dir, "flights"))
 
 
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many planned changes of flight each airport offers, and how many of them broke."""
+    return CN.missed_connections(read_table(spark, tables_dir, "flights"))
+
+
 def monthly_climate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The climate of every station and month. The lines are parsed once into
     ``readings`` below ``out_dir``; those that can't be used are written to
@@ -194,6 +200,20 @@ SELECT year, unique_carrier, origin, count(*)::BIGINT AS flights,
   count(*) FILTER (WHERE arr_delay > 0)::DOUBLE / nullif(count(arr_delay), 0) AS delayed_share,
   avg(arr_delay)::DOUBLE AS avg_delay, quantile_cont(arr_delay, 0.5)::DOUBLE AS median_delay
 FROM flights GROUP BY CUBE (year, unique_carrier, origin)"""
+MISSED_CONNECTIONS_SQL = """
+WITH dated AS (
+  SELECT *, TRY_CAST(format('{:04d}-{:02d}-{:02d}', year, month, day_of_month) AS TIMESTAMP) AS day FROM flights),
+planned AS (
+  SELECT origin, dest, arr_delay, dep_delay, epoch(day)::BIGINT // 60 + crs_dep_time // 100 * 60 + crs_dep_time % 100 AS dep,
+    epoch(day)::BIGINT // 60 + crs_arr_time // 100 * 60 + crs_arr_time % 100
+      + CASE WHEN crs_arr_time < crs_dep_time THEN 1440 ELSE 0 END AS arr
+  FROM dated WHERE day IS NOT NULL),
+pairs AS (
+  SELECT a.dest AS airport, coalesce(b.dep - a.arr + b.dep_delay - a.arr_delay < 30, true) AS missed
+  FROM planned a JOIN planned b ON b.origin = a.dest AND b.dest <> a.origin AND b.dep BETWEEN a.arr + 30 AND a.arr + 180)
+SELECT airport, count(*)::BIGINT AS connections, count(*) FILTER (WHERE missed)::BIGINT AS missed,
+  count(*) FILTER (WHERE missed)::DOUBLE / count(*) AS missed_share
+FROM pairs GROUP BY airport"""
 MONTHLY_CLIMATE_SQL = r"""
 WITH f AS (SELECT string_split(line, ',') AS p FROM (SELECT DISTINCT line FROM weather_lines)),
 r AS (SELECT p[1] AS station, substr(p[2], 1, 4) || '-' || substr(p[2], 5, 2) AS month, upper(trim(p[3], ' ')) AS element,

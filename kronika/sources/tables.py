@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,3 +72,15 @@ def latest_version(spark: SparkSession, parent: str, purpose: str) -> str:
     if newest is None:
         raise FileNotFoundError(f"no complete version of {purpose} below {parent}")
     return os.path.join(parent, newest.version)
+
+
+def complete_versions(spark: SparkSession, parent: str, purpose: str) -> list[str]:
+    """The folders of all complete versions of an export that grows by one folder a
+    run; none before the first."""
+    try:
+        listed = spark.read.schema("finished_at timestamp, version string").parquet(_versions(parent, purpose))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return [os.path.join(parent, row.version) for row in listed.select("version").orderBy("version").collect()]
