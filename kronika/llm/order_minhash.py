@@ -142,7 +142,7 @@ def in_turn(docs: DataFrame) -> DataFrame:
     )
     return (
         placed.withColumn("guest", F.lit(False)).unionByName(as_guest)
-        .repartition(stretches, "stretch")
+        .repartitionById(len(borders) + 2, F.col("stretch"))  # hashed, several would share a task
         .sortWithinPartitions("stretch", "guest", F.col("doc_id").desc_nulls_last(), "tie")
     )
 
