@@ -1,4 +1,4 @@
-"""Paths in the co-appearance graph.
+"""Paths and influence in the co-appearance graph.
 
 A graph line is a node id followed by the ids it is linked to.
 """
@@ -62,3 +62,59 @@ def degrees_of_separation(graph_lines: DataFrame, names: DataFrame) -> DataFrame
     start = node_degrees(graph_lines).orderBy(F.desc("connections"), "node_id").limit(1)
     reached = steps_from(graph_links(graph_lines), start)
     return reached.join(names.select("node_id", "name"), "node_id", "left").select("node_id", "name", "steps")
+
+
+def graph_nodes(graph_lines: DataFrame, col: str = "line") -> DataFrame:
+    """``node_id`` of every number on a line that starts with one, once each."""
+    pieces = F.split(F.trim(F.col(col)), " +", -1)
+    used = graph_lines.where(_node(F.get(pieces, 0)).isNotNull())
+    return used.select(F.explode(pieces).alias("piece")).select(_node(F.col("piece")).alias("node_id")).where("node_id IS NOT NULL").distinct()
+
+
+def influence(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+    """``node_id, score``: each node hands ``damping`` of its score to the nodes it
+    links to, in equal parts, or to all nodes if it links to none; the rest of all
+    scores is spread evenly. Scores sum to 1.
+
+    Rounds go on until no score changes by more than ``tolerance`` of itself. What
+    is then still missing shrinks by ``damping`` each round, so it is below
+    ``tolerance / (1 - damping)``. Each round writes what every node receives, one
+    row per node; the even part is the same number for all and isn't stored. A lost
+    executor repeats one round only."""
+    spark = links.sparkSession
+    folder = run_folder(spark, "influence")
+    table = lambda name: os.path.join(folder, name)
+    distinct = links.where("from_id != to_id").distinct()
+    distinct.write.parquet(table("links"))
+    distinct = spark.read.parquet(table("links"))
+    shares = distinct.groupBy("from_id").agg((1 / F.count("*")).alias("share"))
+    nodes.join(shares.withColumnRenamed("from_id", "node_id"), "node_id", "left").write.parquet(table("nodes"))
+    nodes = spark.read.parquet(table("nodes"))
+    count = nodes.count()
+    if not count:
+        return nodes.select("node_id", F.lit(0.0).alias("score"))
+
+    received = nodes.select("node_id", "share", F.lit(0.0).alias("received"))
+    even, change, number = 1 / count, 1.0, 0
+    while change > tolerance:
+        score = even + damping * F.col("received")
+        # Nodes hand on their score, and keep a row of their own with what they had.
+        given = received.where("share IS NOT NULL").select(F.col("node_id").alias("from_id"), (score * F.col("share")).alias("given"))
+        arriving = distinct.join(given, "from_id").select(F.col("to_id").alias("node_id"), "given")
+        kept = received.select("node_id", F.lit(0.0).alias("given"), "share", score.alias("before"))
+        rows = arriving.unionByName(kept, allowMissingColumns=True).groupBy("node_id")
+        new = rows.agg(F.sum("given").alias("received"), F.max("share").alias("share"), F.max("before").alias("before"))
+        new.write.parquet(table(f"round={number}"))
+        received = spark.read.parquet(table(f"round={number}"))
+        # Scores sum to 1: what no link carried belongs to nodes that link to none.
+        even = (1 - damping * received.agg(F.sum("received")).first()[0]) / count
+        score = even + damping * F.col("received")
+        change = received.agg(F.max(F.abs(score / F.col("before") - 1))).first()[0]
+        number += 1
+    return received.select("node_id", (even + damping * F.col("received")).alias("score"))
+
+
+def node_influence(graph_lines: DataFrame, names: DataFrame) -> DataFrame:
+    """``node_id, name, score`` of every node; those without a name count too."""
+    scores = influence(graph_nodes(graph_lines), graph_links(graph_lines))
+    return scores.join(names.select("node_id", "name"), "node_id", "left").select("node_id", "name", "score")

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from kronika.operators import articles as A
 from kronika.operators import cleaning as C
 from kronika.operators import keywords as K
+from kronika.operators import related as R
+from kronika.operators import tagging as TG
 from kronika.operators import text as X
 from kronika.sources import files
 from kronika.sources.tables import finish_version, latest_version, read_table, run_folder
@@ -235,6 +237,18 @@ def article_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.article_keywords(clean_articles(spark, tables_dir).select("seq", "content").checkpoint(eager=True))
 
 
+def related_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five articles to read next for each article."""
+    articles = clean_articles(spark, tables_dir).select("seq", "title", "content").checkpoint(eager=True)
+    return R.related_articles(K.article_keywords(articles.select("seq", "content")), articles.select("seq", "title"))
+
+
+def suggest_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three tags for every article without tags, and for a held-out fifth of the
+    tagged ones to judge them by."""
+    return TG.suggest_tags(clean_articles(spark, tables_dir).select("seq", "title", "content", "tags").checkpoint(eager=True))
+
+
 def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.trending_words(clean_articles(spark, tables_dir).select("seq", "time", "content").checkpoint(eager=True))
 
@@ -459,6 +473,17 @@ counts AS (SELECT seq, word, count(*) AS n, count(*) OVER (PARTITION BY word) AS
 scored AS (SELECT seq, word, n, n * ln((SELECT count(*) FROM clean)::DOUBLE / d) AS score FROM counts),
 ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY seq ORDER BY round(score, 9) DESC, word) AS INTEGER) AS rank FROM scored WHERE score > 0)
 SELECT seq, rank, word, n, score FROM ranked WHERE rank <= 5""")
+RELATED_ARTICLES_SQL = f"""
+WITH keywords AS ({ARTICLE_KEYWORDS_SQL}),
+titles AS ({CLEAN_ARTICLE_RECORDS_SQL}),
+lengths AS (SELECT seq, sum(score * score) AS s FROM keywords GROUP BY seq),
+common AS (SELECT a.seq, b.seq AS related_seq, sum(a.score * b.score) AS ab
+           FROM keywords a JOIN keywords b ON a.word = b.word AND a.seq <> b.seq GROUP BY ALL),
+scored AS (SELECT c.seq, c.related_seq, round(ab / sqrt(x.s * y.s), 6) AS similarity
+           FROM common c JOIN lengths x ON x.seq = c.seq JOIN lengths y ON y.seq = c.related_seq),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY seq ORDER BY similarity DESC, related_seq) AS INTEGER) AS rank FROM scored)
+SELECT r.seq, r.rank, r.related_seq, t.title AS related_title, r.similarity
+FROM ranked r JOIN titles t ON t.seq = r.related_seq WHERE r.rank <= 5"""
 TRENDING_WORDS_SQL = _with_articles(f"""
 , dated AS (SELECT year(time) * 12 + month(time) AS m, strftime(time, '%Y-%m') AS month,
                    list_distinct(regexp_extract_all(lower(content), '{_WORD}')) AS words FROM clean),

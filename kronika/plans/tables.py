@@ -69,6 +69,12 @@ def degrees_of_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.degrees_of_separation(read_table(spark, tables_dir, "graph_lines"), names)
 
 
+def node_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nodes by influence: a link counts more if it comes from an influential node
+    that links to few others."""
+    return G.node_influence(read_table(spark, tables_dir, "graph_lines"), read_table(spark, tables_dir, "node_names"))
+
+
 def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FM.similar_movies(read_table(spark, tables_dir, "ratings"), read_table(spark, tables_dir, "movies"))
 
