@@ -11,6 +11,7 @@ from kronika.operators import films as FM
 from kronika.operators import graph as G
 from kronika.operators import reports as RP
 from kronika.operators import tabular as TB
+from kronika.operators import valuation as V
 from kronika.sources.tables import read_table, run_folder
 
 
@@ -100,6 +101,11 @@ def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CN.missed_connections(read_table(spark, tables_dir, "flights"))
 
 
+def comparable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The value of every house by the five nearest houses sold before it."""
+    return V.comparable_sales(read_table(spark, tables_dir, "houses"))
+
+
 def monthly_climate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The climate of every station and month. The lines are parsed once into
     ``readings`` below ``out_dir``; those that can't be used are written to
@@ -220,6 +226,15 @@ pairs AS (
 SELECT airport, count(*)::BIGINT AS connections, count(*) FILTER (WHERE missed)::BIGINT AS missed,
   count(*) FILTER (WHERE missed)::DOUBLE / count(*) AS missed_share
 FROM pairs GROUP BY airport"""
+COMPARABLE_SALES_SQL = """
+WITH pairs AS (
+  SELECT a.no, b.no AS sold, b.transaction_date AS sold_at, b.price_per_unit_area AS price,
+    round(2 * 6371000 * asin(sqrt(least(1.0, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+      + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2))))) AS metres
+  FROM houses a JOIN houses b ON b.transaction_date < a.transaction_date),
+nearest AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY no ORDER BY metres, sold_at DESC, sold) <= 5)
+SELECT h.no, CAST(count(n.sold) AS INTEGER) AS comparables, avg(n.price) AS estimate, max(n.metres) AS farthest, h.price_per_unit_area
+FROM houses h LEFT JOIN nearest n ON n.no = h.no GROUP BY h.no, h.price_per_unit_area"""
 MONTHLY_CLIMATE_SQL = r"""
 WITH f AS (SELECT string_split(line, ',') AS p FROM (SELECT DISTINCT line FROM weather_lines)),
 r AS (SELECT p[1] AS station, substr(p[2], 1, 4) || '-' || substr(p[2], 5, 2) AS month, upper(trim(p[3], ' ')) AS element,
