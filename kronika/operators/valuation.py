@@ -11,6 +11,8 @@ from kronika.sources.tables import run_folder
 
 EARTH_RADIUS = 6_371_000
 _SALE = ["latitude", "longitude", "transaction_date"]
+# Cubes are too wide if they hold more than this many times the sales looked for.
+CROWDED = 4
 
 
 def great_circle(a: str, b: str) -> Column:
@@ -21,7 +23,7 @@ def great_circle(a: str, b: str) -> Column:
     return F.round(2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(half, F.lit(1.0)))))
 
 
-def _cube(point: str, side: int) -> list[Column]:
+def _cube(point: str, side: float) -> list[Column]:
     """The cube of space, ``side`` metres wide, that a point of the globe lies in.
     Unlike squares of a map, cubes are alike at the poles and the date line."""
     lat, lon = F.radians(F.col(f"{point}.latitude")), F.radians(F.col(f"{point}.longitude"))
@@ -38,22 +40,30 @@ def _value(asked: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
     values = nearest.groupBy("point").agg(
         F.count("*").cast("int").alias("comparables"), F.avg("price").alias("estimate"), F.max("metres").alias("farthest")
     )
-    return asked.join(values, "point", "left").withColumn("comparables", F.coalesce("comparables", F.lit(0)))
+    return asked.join(values.hint("merge"), "point", "left").withColumn("comparables", F.coalesce("comparables", F.lit(0)))
 
 
-def comparable_sales(houses: DataFrame, k: int = 5, side: int = 50, growth: int = 4) -> DataFrame:
+def crowding(sales: DataFrame, side: float) -> float:
+    """How many sales lie in the cube of a sale, on average; 0 without sales."""
+    cubes = sales.groupBy(*_cube("sale", side)).agg(F.count("*").cast("double").alias("n"))
+    return cubes.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0] or 0.0
+
+
+def comparable_sales(houses: DataFrame, k: int = 5, side: float = 50, growth: int = 4) -> DataFrame:
     """``no, comparables, estimate, farthest, price_per_unit_area``: each house with
     the mean price of the ``k`` nearest houses sold on an earlier date. Equal
     distances go by later sale, then smaller ``no``.
 
     Space is cut into cubes ``side`` metres wide, and a house looks into its own and
     those around it. If ``k`` earlier sales lie within ``side`` metres, no other can
-    be nearer; the rest look again in cubes ``growth`` times as wide. Choose ``side``
-    so that few hundred houses lie in a cube.
+    be nearer; the rest look again in cubes ``growth`` times as wide. Where houses
+    stand so close that a cube holds many, the search begins with narrower cubes, so
+    a house is compared with about as many others however many there are.
 
     Houses at one place with one date have the same comparables and are valued once,
     and of them only the first ``k`` can be comparables, so a large estate costs
-    little. Each pass is a table of its own in the shared folder."""
+    little. Each pass is a table of its own in the shared folder. The joins are merge
+    joins, as all tables grow with the houses and none may be sent whole to each task."""
     spark = houses.sparkSession
     folder = run_folder(spark, "comparable_sales")
     table = lambda name: os.path.join(folder, name)
@@ -72,6 +82,9 @@ def comparable_sales(houses: DataFrame, k: int = 5, side: int = 50, growth: int
     before = F.col("sale.transaction_date") < F.col("point.transaction_date")
     _value(points.where(early), points.where(early).join(F.broadcast(oldest), before), k).write.parquet(table("values/pass=0"))
 
+    # Distances are whole metres, so cubes under two metres settle next to nothing.
+    while side >= 2 * growth and crowding(sales, side) > CROWDED * k:
+        side /= growth
     left, number = points.where(~early), 1
     while not left.isEmpty():
         steps = F.array(*(F.lit(step) for step in (-1, 0, 1)))
@@ -79,7 +92,7 @@ def comparable_sales(houses: DataFrame, k: int = 5, side: int = 50, growth: int
         for axis in range(3):
             around = around.withColumn(f"c{axis}", F.explode(F.transform(steps, lambda s: F.col("own")[axis] + s)))
         placed = sales.withColumns({f"c{axis}": cube for axis, cube in enumerate(_cube("sale", side))})
-        pairs = around.drop("own").join(placed, ["c0", "c1", "c2"]).where(before)
+        pairs = around.drop("own").join(placed.hint("merge"), ["c0", "c1", "c2"]).where(before)
         _value(left, pairs, k).write.parquet(table(f"looked/{number}"))
         looked = spark.read.parquet(table(f"looked/{number}"))
         settled = (F.col("comparables") == k) & (F.col("farthest") < side) | F.lit(side >= 2 * EARTH_RADIUS)
@@ -88,4 +101,4 @@ def comparable_sales(houses: DataFrame, k: int = 5, side: int = 50, growth: int
 
     values = spark.read.parquet(table("values")).drop("pass")
     own = houses.select("no", "price_per_unit_area", point.alias("point"))
-    return own.join(values, "point").select("no", "comparables", "estimate", "farthest", "price_per_unit_area")
+    return own.join(values.hint("merge"), "point").select("no", "comparables", "estimate", "farthest", "price_per_unit_area")

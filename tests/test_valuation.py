@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from kronika.operators import valuation
 from kronika.operators.valuation import comparable_sales
 
 HOUSE = "no long, transaction_date double, latitude double, longitude double, price_per_unit_area double"
@@ -44,3 +45,17 @@ def test_few_or_no_earlier_sales(spark):
     got = comparable_sales(spark.createDataFrame(rows, HOUSE)).orderBy("no").collect()
     assert [tuple(r) for r in got] == [(1, 0, None, None, 10.0), (2, 0, None, None, 20.0), (3, 2, 15.0, 0.0, 60.0)]
     assert comparable_sales(spark.createDataFrame([], HOUSE)).collect() == []
+
+
+def test_crowded_houses_are_searched_in_narrow_cubes(spark, monkeypatch):
+    """No table that grows with the houses is sent whole to each task."""
+    rng = random.Random(9)
+    rows = [(no, 2012 + rng.randrange(6) / 12, 24.98 + rng.random() / 200, 121.54 + rng.random() / 200, float(no)) for no in range(300)]
+    widths = []
+    cube = valuation._cube
+    monkeypatch.setattr(valuation, "_cube", lambda point, side: widths.append(side) or cube(point, side))
+    valued = comparable_sales(spark.createDataFrame(rows, HOUSE), side=3200)
+    got = {r.no: (r.comparables, r.estimate, r.farthest) for r in valued.collect()}
+    assert min(widths) < 3200
+    assert got == {no: (count, pytest.approx(estimate) if count else None, farthest) for no, (count, estimate, farthest) in by_hand(rows)}
+    assert "BroadcastHashJoin" not in valued._jdf.queryExecution().executedPlan().toString()
