@@ -5,6 +5,7 @@ import json
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,6 +129,16 @@ ARTICLE = (
 )
 
 
+def test_highest_scores_of_each_row():
+    rng = np.random.default_rng(3)
+    for width in (1, 3, 40, 1000):
+        scores = rng.integers(0, 30, (20, width)).astype(np.float32)
+        scores[rng.random(scores.shape) < 0.3] = -np.inf
+        row, column = films.first_of_each_row(scores, 4)
+        expected = [(u, f) for u in range(20) for f in np.argsort(-scores[u], kind="stable")[:4] if scores[u, f] > -np.inf]
+        assert list(zip(row, column)) == expected
+
+
 def test_crawl_follows_each_link_to_the_newest_page(spark, tmp_path):
     at = lambda hour: datetime.datetime(2025, 1, 1, hour)
     rows = [
