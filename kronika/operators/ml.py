@@ -27,6 +27,8 @@ FLIGHT_CATEGORIES = ["unique_carrier", "origin", "dest"]
 FLIGHT_LABEL = "delay"
 HOUSE_FEATURES = ["house_age", "distance_to_mrt", "convenience_stores"]
 HOUSE_LABEL = "price_per_unit_area"
+# Rows of one partition that a model is fitted to.
+FIT_ROWS = 100_000
 
 
 # -------------------------------------------------------------- preparation
@@ -58,6 +60,16 @@ def mark_split(df: DataFrame, test_share: float = 0.1, seed: int = 42) -> DataFr
     )
 
 
+def deal_for_fit(df: DataFrame) -> DataFrame:
+    """The rows in partitions of about ``FIT_ROWS``; fewer rows stay as they are.
+
+    A flight takes some 80 bytes in a file, but a forest keeps a number for every
+    feature of it, 1.5 KB with one-hot airports, and each task reads those of its
+    partition again for every level of the trees."""
+    parts = -(-df.count() // FIT_ROWS)
+    return df.repartition(max(parts, df.sparkSession.sparkContext.defaultParallelism)) if parts > 1 else df
+
+
 # -------------------------------------------------------- category indexes
 
 

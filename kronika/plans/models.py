@@ -28,8 +28,8 @@ def prepared_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_flights(prepared: DataFrame, test_share: float = 0.1, seed: int = 42) -> DataFrame:
     """Prepared flights with their ``split``, written to the checkpoint
-    folder so the draw is fixed."""
-    return M.mark_split(prepared, test_share, seed).checkpoint(eager=True)
+    folder so the draw is fixed, in parts that a task can fit a model to."""
+    return M.deal_for_fit(M.mark_split(prepared, test_share, seed)).checkpoint(eager=True)
 
 
 def _sides(split: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -93,3 +93,13 @@ def test_tuning_reports_each_grid_point_once(spark):
     assert sum(r.best for r in rows) == 1
     best = [r for r in rows if r.best][0]
     assert best.accuracy == max(r.accuracy for r in rows)
+
+
+def test_large_tables_are_fitted_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(M, "FIT_ROWS", 50)
+    rows = spark.range(0, 3000, 1, 2).withColumn("arr_delay", F.col("id") % 7)
+    split = models.split_flights(rows)
+    sizes = [r["count"] for r in split.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 100
+    drawn = M.mark_split(rows, 0.1)
+    assert split.exceptAll(drawn).count() == 0
