@@ -103,3 +103,13 @@ def test_large_tables_are_fitted_in_small_parts(spark, monkeypatch):
     assert sum(sizes) == 3000 and max(sizes) <= 100
     drawn = M.mark_split(rows, 0.1)
     assert split.exceptAll(drawn).count() == 0
+
+
+def test_merged_files_are_fitted_in_small_parts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(M, "FIT_ROWS", 50)
+    monkeypatch.setattr(M, "compare_classifiers", lambda train, test: train.unionByName(test))
+    flights = spark.read.parquet(f"{data_dir(SF)}/flights.parquet").select(*M.FLIGHT_PREDICTORS, "arr_delay").limit(3000)
+    flights.coalesce(1).write.option("header", True).option("nullValue", "NA").csv(str(tmp_path / "2008"))
+    both = models.flight_job(spark, [str(tmp_path / "2008")])
+    sizes = [r["count"] for r in both.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == M.prepare_flight_labels(flights).count() and max(sizes) <= 100
