@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stored_data import data_dir
 from oracle import assert_same, normalized
 
-from kronika.operators import films, graph, keywords, reports
+from kronika.operators import extraction, films, graph, keywords, reports
 from kronika.plans import feed, pages, streams, tables
 from kronika.streaming import folding
 
@@ -159,6 +159,13 @@ def test_crawl_follows_each_link_to_the_newest_page(spark, tmp_path):
     assert sorted((r.listing_id, r.pos, r.href) for r in lost) == [("1", "1", "/gone"), ("1", "4", "/A")]
 
 
+def test_crawl_of_single_pages_finds_the_same(spark, tmp_path, monkeypatch):
+    crawl = lambda name: normalized(pages.crawl_listed_articles(spark, data_dir("odd"), out_dir=str(tmp_path / name)).collect())
+    expected = crawl("many")
+    monkeypatch.setattr(extraction, "SLICE_BYTES", 1)
+    assert expected and crawl("single") == expected
+
+
 def test_unusable_readings_are_kept_with_a_reason(spark, tmp_path):
     # Made-up station lines.
     lines = ["S,20000131, tmin ,-50,,,E,", "S,20000131, tmin ,-50,,,E,", "S,20000101,TMAX, 10 ,,", "S,20000230,TMIN,1,,", "S,20000101,TMIN,-9999", "S,20000101,TMIN,x",
