@@ -12,6 +12,7 @@ from stored_data import data_dir
 from oracle import normalized
 
 from kronika.operators import articles as A
+from kronika.operators import extraction
 from kronika.plans import news, pages
 
 SF = "sf0.01"
@@ -62,6 +63,13 @@ def test_page_ingest_matches_python(spark, scale):
     assert {r.page_id for r in failures} == {str(r.page_id) for r in pages.extraction_failures(spark, d).collect()}
 
 
+def test_ingest_of_single_pages_gives_the_same(spark, tmp_path, monkeypatch):
+    ingest = lambda name: normalized(pages.pages_to_clean_articles(spark, data_dir("odd"), out_dir=str(tmp_path / name)).collect())
+    expected = ingest("many")
+    monkeypatch.setattr(extraction, "SLICE_BYTES", 1)
+    assert expected and ingest("single") == expected
+
+
 def test_readers_find_the_newest_complete_output(spark):
     out = tempfile.mkdtemp(prefix="versions-", dir="/tmp")
     for job, read in (
