@@ -6,7 +6,7 @@ from itertools import groupby
 
 from stored_data import data_dir
 
-from kronika.operators import history
+from kronika.operators import extraction, history
 from kronika.plans import pages
 
 VISIT = "url string, fetched_at timestamp, page_id long, state string, disc long"
@@ -61,3 +61,10 @@ def test_many_crawls_give_the_history_of_one(spark, tmp_path):
     visits = [(r.url, r.fetched_at, r.page_id, text(r), r.disc) for r in read] + [(*r, None, None) for r in gone]
     assert [(*v[:3], *v[8:]) for v in expected] == walk(visits)
     assert {(v[2], *v[3:7], tuple(v[7])) for v in expected} <= {(r.page_id, *text(r)) for r in read}
+
+
+def test_archive_of_single_pages_is_the_same(spark, tmp_path, monkeypatch):
+    archive = lambda name: sorted(map(tuple, pages.article_history(spark, data_dir("odd"), out_dir=str(tmp_path / name)).collect()), key=lambda v: v[:2])
+    expected = archive("many")
+    monkeypatch.setattr(extraction, "SLICE_BYTES", 1)
+    assert expected and archive("single") == expected
