comparable_sales: begin the search in cubes that fit the houses

Symptom: comparable_sales wrote and read 110 MB of shuffles for 60,000 houses.
Evidence: The first pass settled 6 % of the houses, as its 50 m cubes were too narrow for them, and cost 34 MB. Every pass sent sales on that were too far away to settle a house, with their whole place, and asked 27 cubes around each house, many of them wholly under or above the ground.
Fix: The search also begins with wider cubes where houses are few. Sales beyond the width of a cube are dropped before the shuffle, the rest travel without their place, and only cubes that the surface of the globe runs through are asked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 555 -> 427 s, shuffle 1.07 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 472 -> 237 MB; at 6 GB of input CPU 1967 -> 1281 s, shuffle 7.19 -> 4.38 GB, spill 3.20 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 66 -> 32 s, peak JVM execution memory of a task 1250 -> 814 MB; with hot keys, at 1 GB of input CPU 539 -> 420 s, shuffle 1.07 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 472 -> 237 MB.

@@ -31,11 +31,25 @@ def _cube(point: str, side: float) -> list[Column]:
     return [F.floor(axis * EARTH_RADIUS / side) for axis in axes]
 
 
-def _value(asked: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
+def _at_surface(cube: list[str], side: float) -> Column:
+    """Whether the surface of the globe runs through a cube. No house is in others."""
+    low = [F.col(axis).cast("double") for axis in cube]
+    nearest = [F.greatest(c, -c - 1, F.lit(0.0)) for c in low]
+    farthest = [F.greatest(c + 1, -c) for c in low]
+    square = lambda corner: sum((c * c for c in corner), F.lit(0.0))
+    radius = EARTH_RADIUS / side
+    # The margin is wider than the rounding of a house's place.
+    return (square(nearest) <= radius**2 * (1 + 1e-9)) & (square(farthest) >= radius**2 * (1 - 1e-9))
+
+
+def _value(asked: DataFrame, pairs: DataFrame, k: int, within: float | None = None) -> DataFrame:
     """``point, comparables, estimate, farthest`` of every asked point from its
-    first ``k`` earlier sales in ``pairs``. Each task passes on no more than ``k``."""
-    apart = pairs.withColumn("metres", great_circle("point", "sale"))
-    order = Window.partitionBy("point").orderBy("metres", F.desc("sale.transaction_date"), "no")
+    first ``k`` earlier sales in ``pairs``, or those less than ``within`` metres away.
+    Each task passes on no more than ``k``."""
+    apart = pairs.select("point", great_circle("point", "sale").alias("metres"), F.col("sale.transaction_date").alias("sold"), "no", "price")
+    if within is not None:
+        apart = apart.where(F.col("metres") < within)
+    order = Window.partitionBy("point").orderBy("metres", F.desc("sold"), "no")
     nearest = apart.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     values = nearest.groupBy("point").agg(
         F.count("*").cast("int").alias("comparables"), F.avg("price").alias("estimate"), F.max("metres").alias("farthest")
@@ -57,8 +71,9 @@ def comparable_sales(houses: DataFrame, k: int = 5, side: float = 50, growth: in
     Space is cut into cubes ``side`` metres wide, and a house looks into its own and
     those around it. If ``k`` earlier sales lie within ``side`` metres, no other can
     be nearer; the rest look again in cubes ``growth`` times as wide. Where houses
-    stand so close that a cube holds many, the search begins with narrower cubes, so
-    a house is compared with about as many others however many there are.
+    stand so close that a cube holds many, the search begins with narrower cubes, and
+    where they are few, with wider ones. So a house is compared with about as many
+    others however many there are, and most houses need to look only once.
 
     Houses at one place with one date have the same comparables and are valued once,
     and of them only the first ``k`` can be comparables, so a large estate costs
@@ -85,6 +100,8 @@ def comparable_sales(houses: DataFrame, k: int = 5, side: float = 50, growth: in
     # Distances are whole metres, so cubes under two metres settle next to nothing.
     while side >= 2 * growth and crowding(sales, side) > CROWDED * k:
         side /= growth
+    while side < 2 * EARTH_RADIUS and 0 < crowding(sales, side * growth) <= CROWDED * k:
+        side *= growth
     left, number = points.where(~early), 1
     while not left.isEmpty():
         steps = F.array(*(F.lit(step) for step in (-1, 0, 1)))
@@ -92,10 +109,12 @@ def comparable_sales(houses: DataFrame, k: int = 5, side: float = 50, growth: in
         for axis in range(3):
             around = around.withColumn(f"c{axis}", F.explode(F.transform(steps, lambda s: F.col("own")[axis] + s)))
         placed = sales.withColumns({f"c{axis}": cube for axis, cube in enumerate(_cube("sale", side))})
-        pairs = around.drop("own").join(placed.hint("merge"), ["c0", "c1", "c2"]).where(before)
-        _value(left, pairs, k).write.parquet(table(f"looked/{number}"))
+        around = around.drop("own").where(_at_surface(["c0", "c1", "c2"], side))
+        pairs = around.join(placed.hint("merge"), ["c0", "c1", "c2"]).where(before)
+        everywhere = side >= 2 * EARTH_RADIUS
+        _value(left, pairs, k, None if everywhere else side).write.parquet(table(f"looked/{number}"))
         looked = spark.read.parquet(table(f"looked/{number}"))
-        settled = (F.col("comparables") == k) & (F.col("farthest") < side) | F.lit(side >= 2 * EARTH_RADIUS)
+        settled = (F.col("comparables") == k) | F.lit(everywhere)
         looked.where(settled).write.parquet(table(f"values/pass={number}"))
         left, side, number = looked.where(~settled).select("point"), side * growth, number + 1
 

@@ -59,3 +59,29 @@ def test_crowded_houses_are_searched_in_narrow_cubes(spark, monkeypatch):
     assert min(widths) < 3200
     assert got == {no: (count, pytest.approx(estimate) if count else None, farthest) for no, (count, estimate, farthest) in by_hand(rows)}
     assert "BroadcastHashJoin" not in valued._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scattered_houses_need_few_passes(spark, monkeypatch):
+    """Kilometres lie between these houses. One has no place, so nothing is near it."""
+    rng = random.Random(10)
+    rows = [(no, 2012 + rng.randrange(6) / 12, 24 + 2 * rng.random(), 121 + 2 * rng.random(), float(no)) for no in range(300)]
+    passes = []
+    value = valuation._value
+    monkeypatch.setattr(valuation, "_value", lambda *given: passes.append(given) or value(*given))
+    valued = comparable_sales(spark.createDataFrame([*rows, (300, 2013.0, None, 121.5, 1.0)], HOUSE))
+    got = {r.no: (r.comparables, r.estimate, r.farthest) for r in valued.collect()}
+    assert got.pop(300) == (0, None, None)
+    assert got == {no: (count, pytest.approx(estimate) if count else None, farthest) for no, (count, estimate, farthest) in by_hand(rows)}
+    # The pass of the house without a place goes round the globe.
+    assert len(passes) <= 9
+
+
+def test_no_cube_with_a_house_is_left_out(spark):
+    rng = random.Random(11)
+    places = [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(2000)] + [(90.0, 0.0), (-90.0, 0.0), (0.0, 0.0), (0.0, 180.0), (0.0, -90.0)]
+    houses = spark.createDataFrame([((lat, lon),) for lat, lon in places], "sale struct<latitude double, longitude double>")
+    axes = ["c0", "c1", "c2"]
+    for side in (2, 50, 12_800, 5_000_000, 20_000_000):
+        cubes = houses.select(*(c.alias(axis) for axis, c in zip(axes, valuation._cube("sale", side))))
+        assert cubes.where(valuation._at_surface(axes, side)).count() == len(places)
+    assert spark.sql("select 0L c0, 0L c1, 0L c2").where(valuation._at_surface(axes, 50)).isEmpty()
