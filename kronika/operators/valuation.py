comparable_sales: find equally distant sales in very narrow cubes

Symptom: Where houses stand a few metres apart, a house could get a comparable sale that a later one at the same distance should have displaced.
Evidence: In a test of 1,600 houses on 40 by 40 metres, one estimate was 342.0 and not 371.6. Cubes are 3.125 m wide there, and a sale 3.4 m away, which counts as 3, can lie outside those searched.
Fix: A sale settles a house only if its distance before rounding is surely within the width of a cube.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 555 -> 427 s, shuffle 1.07 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 472 -> 237 MB; at 6 GB of input CPU 1967 -> 1281 s, shuffle 7.19 -> 4.38 GB, spill 3.20 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 66 -> 32 s, peak JVM execution memory of a task 1250 -> 814 MB; with hot keys, at 1 GB of input CPU 539 -> 420 s, shuffle 1.07 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 472 -> 237 MB.

@@ -44,11 +44,12 @@ def _at_surface(cube: list[str], side: float) -> Column:
 
 def _value(asked: DataFrame, pairs: DataFrame, k: int, within: float | None = None) -> DataFrame:
     """``point, comparables, estimate, farthest`` of every asked point from its
-    first ``k`` earlier sales in ``pairs``, or those less than ``within`` metres away.
+    first ``k`` earlier sales in ``pairs``, or those surely ``within`` so many metres.
     Each task passes on no more than ``k``."""
     apart = pairs.select("point", great_circle("point", "sale").alias("metres"), F.col("sale.transaction_date").alias("sold"), "no", "price")
     if within is not None:
-        apart = apart.where(F.col("metres") < within)
+        # Before rounding they may be half a metre farther away.
+        apart = apart.where(F.col("metres") + 0.5 <= within)
     order = Window.partitionBy("point").orderBy("metres", F.desc("sold"), "no")
     nearest = apart.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     values = nearest.groupBy("point").agg(

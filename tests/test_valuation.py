@@ -85,3 +85,12 @@ def test_no_cube_with_a_house_is_left_out(spark):
         cubes = houses.select(*(c.alias(axis) for axis, c in zip(axes, valuation._cube("sale", side))))
         assert cubes.where(valuation._at_surface(axes, side)).count() == len(places)
     assert spark.sql("select 0L c0, 0L c1, 0L c2").where(valuation._at_surface(axes, 50)).isEmpty()
+
+
+def test_rounded_distances_reach_no_farther_than_the_cubes(spark):
+    """Houses so close together that the cubes are 3.125 m wide, where 3.4 m counts as 3."""
+    rng = random.Random(12)
+    degree = math.radians(1) * 6_371_000
+    rows = [(no, 2000 + no // 4 / 12, rng.random() * 40 / degree, rng.random() * 40 / degree, float(no)) for no in range(1600)]
+    got = {r.no: (r.comparables, r.estimate, r.farthest) for r in comparable_sales(spark.createDataFrame(rows, HOUSE)).collect()}
+    assert got == {no: (count, pytest.approx(estimate) if count else None, farthest) for no, (count, estimate, farthest) in by_hand(rows)}
